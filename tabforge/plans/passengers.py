@@ -17,7 +17,7 @@ from tabforge.operators import profile
 from tabforge.operators.encode import build_vocabulary, encode_columns
 from tabforge.operators.impute import fill_group_statistic, fill_statistic
 from tabforge.operators.split import holdout_split as seeded_holdout
-from tabforge.plans.common import load
+from tabforge.plans.common import load, pair_correlation_sql
 
 NUMERIC_COLUMNS = ["survived", "pclass", "age", "sibsp", "parch", "fare"]
 TEXT_COLUMNS = ["dataset", "name", "sex", "ticket", "cabin", "embarked"]
@@ -236,20 +236,7 @@ def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return profile.correlation_pairs(p, NUMERIC_COLUMNS)
 
 
-def _pair_sql(table: str, cols: list[str], where: str, names=("col_a", "col_b"), with_n=True) -> str:
-    parts = []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            sxx, syy, sxy = (f"regr_sxx({b}::DOUBLE, {a}::DOUBLE)", f"regr_syy({b}::DOUBLE, {a}::DOUBLE)",
-                             f"regr_sxy({b}::DOUBLE, {a}::DOUBLE)")
-            n = f"regr_count({b}::DOUBLE, {a}::DOUBLE) AS n, " if with_n else ""
-            parts.append(f"SELECT '{a}' AS {names[0]}, '{b}' AS {names[1]}, {n}"
-                         f"CASE WHEN {sxx} * {syy} > 0 THEN {sxy} / sqrt({sxx} * {syy}) END AS corr "
-                         f"FROM {table} WHERE {where}")
-    return "\nUNION ALL\n".join(parts)
-
-
-FEATURE_CORRELATIONS_SQL = _pair_sql("passengers", NUMERIC_COLUMNS, "dataset = 'train'")
+FEATURE_CORRELATIONS_SQL = pair_correlation_sql("passengers", NUMERIC_COLUMNS, "dataset = 'train'")
 
 
 def fare_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
