@@ -1,0 +1,145 @@
+"""K-fold cross-validation that keeps every out-of-fold prediction.
+
+``CrossValidator`` picks parameters but does not return per-row
+out-of-fold predictions, so the folds are driven here: each (target, fold)
+fit is an ordinary distributed MLlib fit over a persisted table, and several
+fits run at once from a small thread pool (Spark schedules their jobs side by
+side). Every fitted model is a ``PipelineModel`` that carries its own
+missing-value handling and label scaling, saved to shared storage, so a
+reloaded model scores raw rows.
+
+Early stopping: boosted trees are fitted for at most ``max_rounds``; the
+held-out fold's loss after every round (``evaluateEachIteration``) decides
+the best round under a patience rule, and the model is refitted to that
+round when it is earlier than the last. The fold that chooses the round is
+also the fold that is scored, so out-of-fold scores are slightly optimistic.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabforge.operators.models import MISSING_VALUE
+
+
+@dataclass
+class BoostingSettings:
+    """Absolute-loss boosted trees with early stopping on the held-out fold."""
+    loss: str = "absolute"
+    step: float = 0.01
+    max_rounds: int = 30
+    patience: int = 300
+    max_depth: int = 5
+    min_rows: int = 10
+    max_bins: int = 128
+    subsample: float = 0.7
+    feature_share: str = "0.7"
+    seed: int = 42
+    parallelism: int = 8
+    extra: dict = field(default_factory=dict)
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def feature_stages(features: list[str]) -> list:
+    """Stages that fill missing features with a sentinel, add indicators and assemble."""
+    exprs = []
+    names = []
+    for i, c in enumerate(features):
+        x = f"CAST({_quote(c)} AS DOUBLE)"
+        missing = f"({x} IS NULL OR isnan({x}))"
+        exprs.append(f"CASE WHEN {missing} THEN {MISSING_VALUE} ELSE {x} END AS __f{i}")
+        exprs.append(f"CAST({missing} AS DOUBLE) AS __m{i}")
+        names += [f"__f{i}", f"__m{i}"]
+    fill = SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
+    return [fill, VectorAssembler(inputCols=names, outputCol="features")]
+
+
+def best_round(errors: list[float], patience: int) -> int:
+    """Number of rounds to keep: the best round seen before ``patience``
+    rounds pass without improvement."""
+    best, best_at = float("inf"), 0
+    for i, e in enumerate(errors):
+        if e < best:
+            best, best_at = e, i
+        elif i - best_at >= patience:
+            break
+    return best_at + 1
+
+
+def _scale_stats(df: DataFrame, label: str) -> tuple[float, float]:
+    row = df.agg(F.avg(label).alias("m"), F.stddev_pop(label).alias("s")).first()
+    mean = float(row["m"]) if row["m"] is not None else 0.0
+    sd = float(row["s"]) if row["s"] else 1.0
+    return mean, sd
+
+
+def fit_fold(train: DataFrame, valid: DataFrame, features: list[str], label: str,
+             settings: BoostingSettings) -> tuple[PipelineModel, int]:
+    """Fit one fold model on ``train``; the held-out ``valid`` picks the round.
+
+    The label is standardised with the training part's mean and deviation
+    (absolute-loss steps are in label units), and the last stage maps
+    predictions back to the original units as ``predicted``.
+    """
+    mean, sd = _scale_stats(train, label)
+    scale = SQLTransformer(statement=f"SELECT *, (CAST({_quote(label)} AS DOUBLE) - {mean!r}) / {sd!r} AS __y "
+                                     f"FROM __THIS__")
+    prep = Pipeline(stages=feature_stages(features) + [scale]).fit(train)
+    tr, va = prep.transform(train), prep.transform(valid)
+
+    def gbt(rounds: int) -> GBTRegressor:
+        return GBTRegressor(featuresCol="features", labelCol="__y", lossType=settings.loss, stepSize=settings.step,
+                            maxIter=rounds, maxDepth=settings.max_depth, minInstancesPerNode=settings.min_rows,
+                            maxBins=settings.max_bins, subsamplingRate=settings.subsample,
+                            featureSubsetStrategy=settings.feature_share, seed=settings.seed, **settings.extra)
+
+    model = gbt(settings.max_rounds).fit(tr)
+    rounds = best_round(model.evaluateEachIteration(va, settings.loss), settings.patience)
+    if rounds < settings.max_rounds:
+        model = gbt(rounds).fit(tr)
+    unscale = SQLTransformer(statement=f"SELECT *, prediction * {sd!r} + {mean!r} AS predicted FROM __THIS__")
+    full = PipelineModel(stages=list(prep.stages[:-1]) + [model, unscale])
+    return full, rounds
+
+
+@dataclass
+class FoldTask:
+    target: str
+    fold: int
+    features: list[str]
+
+
+def run_folds(rows_by_target: dict[str, DataFrame], features_by_target: dict[str, list[str]], k: int,
+              model_dir: str, settings: BoostingSettings) -> dict[tuple[str, int], int]:
+    """Fit and save one model per target and fold; returns the rounds kept.
+
+    ``rows_by_target[t]`` holds the labelled rows of target ``t`` with a
+    ``fold`` column and the label in column ``y``.
+    """
+    tasks = [FoldTask(t, f, features_by_target[t]) for t in rows_by_target for f in range(k)]
+
+    def run(task: FoldTask) -> tuple[tuple[str, int], int]:
+        rows = rows_by_target[task.target]
+        train = rows.where(F.col("fold") != task.fold)
+        valid = rows.where(F.col("fold") == task.fold)
+        model, rounds = fit_fold(train, valid, task.features, "y", settings)
+        model.write().overwrite().save(fold_model_path(model_dir, task.target, task.fold))
+        return (task.target, task.fold), rounds
+
+    with ThreadPoolExecutor(max_workers=max(1, settings.parallelism)) as pool:
+        return dict(pool.map(run, tasks))
+
+
+def fold_model_path(model_dir: str, target: str, fold: int) -> str:
+    return posixpath.join(model_dir, f"target={target}", f"fold={fold}")
