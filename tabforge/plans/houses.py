@@ -331,3 +331,80 @@ SELECT g.p, g.normal_q, qs.sq[g.i] AS sample_q, qs.lq[g.i] AS log_q FROM g CROSS
 
 
 PRICE_QQ_TABLE_SQL = _qq_sql()
+
+
+# --- price model -------------------------------------------------------------
+
+PRICE_SPLIT_SEED = 0
+
+
+def price_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Model rows: outliers dropped from training rows, sparse columns and
+    ``utilities`` dropped, gaps filled from training statistics, total floor
+    area added, categories coded over both splits, 70/30 fit/holdout split of
+    training rows, and the assembled vector."""
+    from tabforge.operators.models import assemble_features
+    from tabforge.operators.split import holdout_split
+    h = drop_outliers(houses(spark, folder))
+    # One row per column of the table: a bounded list for the driver.
+    dropped = [r["column_name"] for r in sparse_columns(houses(spark, folder)).where("dropped").collect()]
+    h = h.drop(*(["utilities"] + dropped))
+    train = _train(h)
+    h = fill_constant(h, {c: v for c, v in constant_fills().items() if c in h.columns})
+    h = fill_group_statistic(h, "lot_frontage", ["neighborhood"], "median", fit_on=_train(h))
+    modes = [c for c in MODE_FILL if c in h.columns]
+    h = fill_statistic(h, modes, "mode", fit_on=_train(h))
+    h = h.withColumn("total_sf", F.col("total_bsmt_sf") + F.col("first_flr_sf") + F.col("second_flr_sf"))
+    cats = [c for c in category_columns(h)]
+    texts = h.select("house_id", *[q(c).cast("string").alias(c) for c in cats])
+    vocabulary = build_vocabulary(texts, cats)
+    coded = encode_long(texts, "house_id", cats, vocabulary).groupBy("house_id").pivot("column_name", cats) \
+        .agg(F.first("code"))
+    coded = coded.select("house_id", *[F.col(c).alias(f"{c}_code") for c in cats])
+    numeric = [c for c in columns_of_type(h, "numeric", exclude=("house_id", "sale_price")) if c not in cats]
+    rows = h.select("house_id", "dataset", "sale_price", *numeric).join(coded, "house_id")
+    features = numeric + [f"{c}_code" for c in cats]
+    fit_side = holdout_split(rows.where(F.col("dataset") == "train"), "house_id", 0.3, PRICE_SPLIT_SEED)
+    test = rows.where(F.col("dataset") != "train").withColumn("split", F.lit("test"))
+    del train
+    out = assemble_features(fit_side.unionByName(test), features)
+    return out.withColumn("label", F.col("sale_price"))
+
+
+def price_model(spark: SparkSession, folder: str, rows: DataFrame | None = None, max_iter: int = 100,
+                step: float = 0.1):
+    """Squared-loss boosted trees (100 rounds, rate 0.1) on the fit side; saved and reused."""
+    from tabforge.operators.models import (boosted_regressor, fit_pipeline, load_model, model_exists, model_path,
+                                           save_model)
+    path = model_path(spark, "house_price", folder, max_iter, step, PRICE_SPLIT_SEED)
+    if not model_exists(spark, path):
+        rows = price_rows(spark, folder) if rows is None else rows
+        fit = rows.where((F.col("split") == "fit") & F.col("sale_price").isNotNull())
+        save_model(fit_pipeline([boosted_regressor("squared", max_iter=max_iter, step=step)], fit), path)
+    return load_model(path)
+
+
+def house_price_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out RMSLE of the price model (with out-of-domain rows counted),
+    beside the RMSLE of predicting the training median price."""
+    from tabforge.operators.metrics import rmsle_report
+    rows = price_rows(spark, folder).persist()
+    model = price_model(spark, folder, rows)
+    held = model.transform(rows.where((F.col("split") == "holdout") & F.col("sale_price").isNotNull()))
+    median = rows.where(F.col("split") == "fit").agg(F.median("sale_price").alias("__med"))
+    held = held.crossJoin(F.broadcast(median))
+    report = rmsle_report(held, "sale_price", "prediction")
+    base = held.agg(rmsle_expr(F.col("sale_price"), F.col("__med")).alias("median_rmsle"))
+    return report.crossJoin(base)
+
+
+def house_price_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predicted sale price of every test house, written as a header CSV."""
+    from tabforge.sources.csv import write_csv
+    from tabforge.workspace import fresh_path
+    rows = price_rows(spark, folder)
+    model = price_model(spark, folder, rows)
+    pred = model.transform(rows.where(F.col("split") == "test")).select(
+        "house_id", F.col("prediction").alias("sale_price"))
+    write_csv(pred, output or fresh_path(spark, "price_submission"))
+    return pred

@@ -381,3 +381,78 @@ WITH h AS (
 )
 SELECT passenger_id, CASE WHEN rk < (3 * n + 9) // 10 THEN 'holdout' ELSE 'fit' END AS split FROM r
 """
+
+
+# --- CSV round trip ----------------------------------------------------------
+
+def passenger_csv_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write passengers as a header CSV folder and read it back with the table's schema."""
+    from tabforge.sources.csv import read_csv, write_csv
+    from tabforge.workspace import fresh_path
+    p = passengers(spark, folder)
+    out = path or fresh_path(spark, "passengers_csv")
+    write_csv(p, out)
+    return read_csv(spark, out, schema=p.schema)
+
+
+PASSENGER_CSV_ROUND_TRIP_SQL = "SELECT * FROM passengers"
+
+
+# --- survival model ----------------------------------------------------------
+
+MODEL_FEATURES = ["pclass", "sex_code", "age", "fare_log", "family_size", "title_code", "deck_code", "port_code",
+                  "ticket_code"]
+SPLIT_SEED = 30
+
+
+def survival_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of every passenger, with fills and codes learned on training rows,
+    the 70/30 fit/holdout split of training rows, and the assembled vector."""
+    from tabforge.operators.models import assemble_features
+    p = passengers(spark, folder)
+    train = _with_title(_train(p)).withColumns({
+        "deck": first_letter(F.col("cabin"), DEFAULT_DECK),
+        "port": F.coalesce(F.col("embarked"), F.lit(DEFAULT_PORT)),
+        "ticket_prefix": token_prefix(F.col("ticket"))})
+    feats = feature_columns(p, fit_on=train, vocab_on=train)
+    split = seeded_holdout(feats.where(F.col("dataset") == "train"), "passenger_id", 0.3, SPLIT_SEED)
+    test = feats.where(F.col("dataset") != "train").withColumn("split", F.lit("test"))
+    rows = split.unionByName(test)
+    return assemble_features(rows, MODEL_FEATURES).withColumn("label", F.col("survived").cast("double"))
+
+
+def survival_model(spark: SparkSession, folder: str, rows: DataFrame | None = None, max_iter: int = 100,
+                   step: float = 0.1):
+    """Boosted trees (100 rounds, rate 0.1) on the fit side; saved and reused."""
+    from tabforge.operators.models import (boosted_classifier, fit_pipeline, load_model, model_exists, model_path,
+                                           save_model)
+    path = model_path(spark, "survival", folder, max_iter, step, SPLIT_SEED)
+    if not model_exists(spark, path):
+        rows = survival_rows(spark, folder) if rows is None else rows
+        fit = rows.where((F.col("split") == "fit") & F.col("survived").isNotNull())
+        save_model(fit_pipeline([boosted_classifier(max_iter=max_iter, step=step)], fit), path)
+    return load_model(path)
+
+
+def survival_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the survival model on its fit and holdout rows, beside the
+    holdout majority-class share."""
+    rows = survival_rows(spark, folder).persist()
+    model = survival_model(spark, folder, rows)
+    scored = model.transform(rows.where(F.col("split") != "test").where(F.col("survived").isNotNull()))
+    return scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority_share"))
+
+
+def survival_prediction_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predicted survival (0/1) of every test passenger, written as a header CSV."""
+    from tabforge.sources.csv import write_csv
+    from tabforge.workspace import fresh_path
+    rows = survival_rows(spark, folder)
+    model = survival_model(spark, folder, rows)
+    pred = model.transform(rows.where(F.col("split") == "test")).select(
+        "passenger_id", F.col("prediction").cast("int").alias("survived"))
+    write_csv(pred, output or fresh_path(spark, "survival_submission"))
+    return pred

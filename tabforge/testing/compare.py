@@ -7,6 +7,7 @@ with a relative tolerance on floating-point values.
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -37,6 +38,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (pd.Timestamp,)):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item"):
