@@ -15,16 +15,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder configured for this session.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a folder below the session's warehouse, which is
+    shared storage on a cluster, is used and registered as the checkpoint
+    folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example hdfs:///tmp/checkpoints) before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = posixpath.join(warehouse, "_checkpoints")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
