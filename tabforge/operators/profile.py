@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.columns import q
+from tabforge.operators.quantiles import exact_percentiles
 
 
 def long_form(wide: DataFrame, entries: list[tuple[str, list[str]]], names: list[str]) -> DataFrame:
@@ -36,21 +37,34 @@ def null_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
                       (F.lit(100.0) * F.col("null_count") / F.col("__rows")).alias("null_pct"))
 
 
+def _quartile_table(long: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """Exact quartiles per group of a long table: ``by``, q1, median, q3."""
+    qs = exact_percentiles(long, value, [0.25, 0.5, 0.75], by)
+    pick = [F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+            for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
+    return qs.groupBy(*[q(c) for c in by]).agg(*pick)
+
+
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles (linear interpolation), max."""
+    """count, mean, sample std, min, exact quartiles (linear interpolation), max.
+
+    Moments come from one wide aggregate; quartiles from the distributed exact
+    percentiles over the columns in long form, so no task buffers a column.
+    """
     aggs = []
     for i, c in enumerate(cols):
         x = q(c).cast("double")
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"p{i}")]
-    wide = df.agg(*aggs)
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                        F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-                        F.get(F.col(f"p{i}"), 0).alias("p25"), F.get(F.col(f"p{i}"), 1).alias("p50"),
-                        F.get(F.col(f"p{i}"), 2).alias("p75"), F.col(f"hi{i}").alias("max"))
+                        F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
                for i, c in enumerate(cols)]
-    return wide.select(F.inline(F.array(*structs)))
+    moments = df.agg(*aggs).select(F.inline(F.array(*structs)))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("double").alias("__v")) for c in cols])
+    quart = _quartile_table(df.select(F.inline(pairs)), "__v", ["column_name"])
+    out = moments.join(quart, "column_name", "left")
+    return out.select("column_name", "count", "mean", "std", "min", F.col("q1").alias("p25"),
+                      F.col("median").alias("p50"), F.col("q3").alias("p75"), "max")
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -117,16 +131,17 @@ def histogram(df: DataFrame, col: str, bins: int, by: str) -> DataFrame:
     count / (group rows * w), null when max = min.
     """
     x = q(col).cast("double")
-    rng = df.agg(F.min(x).alias("__lo"), F.max(x).alias("__hi"))
-    rng = rng.withColumn("__w", (F.col("__hi") - F.col("__lo")) / F.lit(float(bins)))
-    # The range is one row; broadcasting it is always safe.
-    binned = df.crossJoin(F.broadcast(rng)).withColumn(
+    # The shared range is two numbers, learned first and applied as constants.
+    lo, hi = df.agg(F.min(x), F.max(x)).first()
+    width = None if lo is None else (hi - lo) / bins
+    rng = {"__lo": F.lit(lo).cast("double"), "__w": F.lit(width).cast("double")}
+    binned = df.withColumns(rng).withColumn(
         "bin", F.when(F.col("__w") == 0, F.lit(1)).otherwise(
             F.least(F.floor((x - F.col("__lo")) / F.col("__w")).cast("int") + 1, F.lit(bins))))
     counts = binned.groupBy(q(by).alias("__g"), F.col("bin").alias("__bin")).agg(
         F.count(F.lit(1)).alias("count"))
     groups = binned.groupBy(q(by)).agg(F.count(F.lit(1)).alias("__group_n"))
-    grid = groups.crossJoin(F.broadcast(rng)).select(
+    grid = groups.withColumns(rng).select(
         q(by), "__group_n", "__lo", "__w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     # A null group is a group of its own, so match keys null-safely.
     cond = q(by).eqNullSafe(F.col("__g")) & (F.col("bin") == F.col("__bin"))
@@ -150,9 +165,8 @@ def kernel_density(df: DataFrame, col: str, by: str, grid: list[float]) -> DataF
     stats = df.groupBy(q(by)).agg(F.count(x).alias("__n"), F.stddev_samp(x).alias("__s"))
     stats = stats.withColumn("__h", F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     distinct = df.groupBy(q(by), x.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    points = df.sparkSession.createDataFrame([(float(v),) for v in grid], "x double")
-    # The grid is a fixed, caller-sized list: broadcast is bounded by its length.
-    pairs = distinct.crossJoin(F.broadcast(points))
+    # Each distinct value meets every point of the caller's fixed grid.
+    pairs = distinct.withColumn("x", F.explode(F.array(*[F.lit(float(v)) for v in grid])))
     z = (F.col("x") - F.col("__v")) / F.col("__h")
     summed = pairs.join(stats, by).groupBy(q(by), "x", "__n", "__h", "__s").agg(
         F.sum(F.col("__c") * F.exp(-z * z / 2)).alias("__k"))
@@ -165,10 +179,9 @@ def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFra
     """Quartiles (linear interpolation), whiskers at the last value within
     ``whisker`` IQR of the box, and the count of values beyond them."""
     x = q(col).cast("double")
-    quart = df.groupBy(q(by)).agg(
-        F.count(x).alias("n"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__p"))
-    quart = quart.select(q(by), "n", F.get("__p", 0).alias("q1"), F.get("__p", 1).alias("median"),
-                         F.get("__p", 2).alias("q3"))
+    quart = _quartile_table(df, col, [by])
+    counts = df.groupBy(q(by)).agg(F.count(x).alias("n"))
+    quart = counts.join(quart, by).select(q(by), "n", "q1", "median", "q3")
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - F.lit(whisker) * F.col("iqr")
     hi_fence = F.col("q3") + F.lit(whisker) * F.col("iqr")
@@ -185,17 +198,20 @@ def quantile_table(df: DataFrame, cols: dict[str, Column], probs: list[float],
                    normal: bool = True) -> DataFrame:
     """Exact quantiles (position p*(n-1), linear interpolation) of several columns,
     one row per probability, beside the standard normal quantile of p."""
-    parr = F.array(*[F.lit(p) for p in probs])
-    wide = df.agg(*[F.percentile(c, parr).alias(f"__q_{name}") for name, c in cols.items()])
-    nd = NormalDist()
-    entries = []
-    for i, p in enumerate(probs):
-        fields = [F.lit(p).alias("p")]
-        if normal:
-            fields.append(F.lit(nd.inv_cdf(p)).alias("normal_q"))
-        fields += [F.get(F.col(f"__q_{name}"), i).alias(name) for name in cols]
-        entries.append(F.struct(*fields))
-    return wide.select(F.inline(F.array(*entries)))
+    pairs = F.array(*[F.struct(F.lit(name).alias("__name"), c.cast("double").alias("__v"))
+                      for name, c in cols.items()])
+    qs = exact_percentiles(df.select(F.inline(pairs)), "__v", probs, ["__name"])
+    out = qs.groupBy("p").agg(*[F.max(F.when(F.col("__name") == name, F.col("value"))).alias(name)
+                                for name in cols])
+    fields = [F.col("p")]
+    if normal:
+        nd = NormalDist()
+        normal_q = None
+        for p in probs:
+            normal_q = (F.when(F.col("p") == p, F.lit(nd.inv_cdf(p))) if normal_q is None
+                        else normal_q.when(F.col("p") == p, F.lit(nd.inv_cdf(p))))
+        fields.append(normal_q.alias("normal_q"))
+    return out.select(*fields, *[F.col(name) for name in cols])
 
 
 def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:

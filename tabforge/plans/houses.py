@@ -18,6 +18,7 @@ from tabforge.operators.encode import build_vocabulary, encode_long
 from tabforge.operators.impute import fill_constant, fill_group_statistic, fill_statistic
 from tabforge.operators.metrics import mae_expr, rmsle_expr
 from tabforge.operators.ordering import row_index
+from tabforge.operators.quantiles import exact_median
 from tabforge.plans.common import load, pair_correlation_sql
 
 # Categories whose absence means "has none": null becomes the text 'None'.
@@ -288,7 +289,7 @@ def neighborhood_median_scores(spark: SparkSession, folder: str) -> DataFrame:
     the row with neighborhood null scores all houses together."""
     h = _train(houses(spark, folder, ["house_id", "dataset", "neighborhood", "sale_price"]))
     h = h.where(F.col("sale_price").isNotNull())
-    medians = h.groupBy("neighborhood").agg(F.median("sale_price").alias("p"))
+    medians = exact_median(h, "sale_price", ["neighborhood"]).select("neighborhood", F.col("median").alias("p"))
     scored = h.join(medians, h["neighborhood"].eqNullSafe(medians["neighborhood"])).drop(medians["neighborhood"])
     y, p = F.col("sale_price"), F.col("p")
     return scored.rollup("neighborhood").agg(F.count(F.lit(1)).alias("n"), rmsle_expr(y, p).alias("rmsle"),
@@ -387,15 +388,14 @@ def price_model(spark: SparkSession, folder: str, rows: DataFrame | None = None,
 def house_price_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out RMSLE of the price model (with out-of-domain rows counted),
     beside the RMSLE of predicting the training median price."""
-    from tabforge.operators.metrics import rmsle_report
+    from tabforge.operators.metrics import rmsle_report_columns
     rows = price_rows(spark, folder).persist()
     model = price_model(spark, folder, rows)
     held = model.transform(rows.where((F.col("split") == "holdout") & F.col("sale_price").isNotNull()))
-    median = rows.where(F.col("split") == "fit").agg(F.median("sale_price").alias("__med"))
-    held = held.crossJoin(F.broadcast(median))
-    report = rmsle_report(held, "sale_price", "prediction")
-    base = held.agg(rmsle_expr(F.col("sale_price"), F.col("__med")).alias("median_rmsle"))
-    return report.crossJoin(base)
+    median = exact_median(rows.where(F.col("split") == "fit"), "sale_price").first()["median"]
+    held = held.withColumn("__med", F.lit(median).cast("double"))
+    return held.agg(*[c.alias(n) for n, c in rmsle_report_columns("sale_price", "prediction").items()],
+                    rmsle_expr(F.col("sale_price"), F.col("__med")).alias("median_rmsle"))
 
 
 def house_price_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -114,9 +114,10 @@ def photo_class_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot class vector of every labelled photo over the shared vocabulary."""
     images = labelled(photos(spark, folder, ["path", "split", "height"]))
     vocab = class_vocabulary(images)
-    size = vocab.agg(F.count(F.lit(1)).alias("__k"))
-    coded = images.join(vocab, "label").crossJoin(F.broadcast(size))
-    return coded.select("path", "label", "class_index", one_hot(F.col("class_index"), F.col("__k")).alias("one_hot"))
+    # One row per class: the vocabulary size is a small number for the driver.
+    k = vocab.count()
+    coded = images.join(vocab, "label")
+    return coded.select("path", "label", "class_index", one_hot(F.col("class_index"), F.lit(k)).alias("one_hot"))
 
 
 PHOTO_CLASS_ONE_HOT_SQL = f"""

@@ -261,9 +261,15 @@ def label_merge_report(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for i, (name, target, _) in enumerate(SOURCES):
         before, after = states[i], states[i + 1]
-        b = before.agg(_labelled_rows(before, target).alias("b"), F.count(F.lit(1)).alias("kb"))
-        a = after.agg(_labelled_rows(after, target).alias("a"), F.count(F.lit(1)).alias("ka"))
-        row = b.crossJoin(a).crossJoin(null_key_labels.select(F.col(target).alias("nk")))
+        # Three one-row aggregates side by side: stacked, then collapsed.
+        none = F.lit(None).cast("long")
+        b = before.agg(_labelled_rows(before, target).alias("b"), F.count(F.lit(1)).alias("kb"),
+                       none.alias("a"), none.alias("ka"), none.alias("nk"))
+        a = after.agg(none.alias("b"), none.alias("kb"), _labelled_rows(after, target).alias("a"),
+                      F.count(F.lit(1)).alias("ka"), none.alias("nk"))
+        nk = null_key_labels.select(none.alias("b"), none.alias("kb"), none.alias("a"), none.alias("ka"),
+                                    F.col(target).alias("nk"))
+        row = b.unionByName(a).unionByName(nk).agg(*[F.max(c).alias(c) for c in ("b", "kb", "a", "ka", "nk")])
         parts.append(row.select(
             F.lit(i).alias("__order"), F.lit(name).alias("source"), F.lit(target).alias("target"),
             (F.coalesce("b", F.lit(0)) + F.col("nk")).cast("long").alias("labels_before"),
@@ -422,10 +428,10 @@ def override_known_predictions(spark: SparkSession, folder: str) -> DataFrame:
     value of the same molecule wherever one exists."""
     p = keyed_polymers(spark, folder)
     train = _train(p)
-    means = train.agg(*[F.avg(t).alias(t) for t in TARGETS])
+    # One mean per target, learned first and applied as constants.
+    means = train.agg(*[F.avg(t).alias(t) for t in TARGETS]).first()
     test = p.where(F.col("dataset") == "test").select("polymer_id", "mol_id")
-    # ``means`` is a single aggregated row.
-    pred = test.crossJoin(F.broadcast(means))
+    pred = test.withColumns({t: F.lit(means[t]).cast("double") for t in TARGETS})
     return override_known(pred, train.select("polymer_id", "mol_id", *TARGETS))
 
 
