@@ -34,6 +34,10 @@ def _with_buckets(df: DataFrame, key: str, n_rows: int) -> DataFrame:
     keyed = df.withColumn("__bucket_key", q(key).cast("double"))
     out = Bucketizer(splits=splits, inputCol="__bucket_key", outputCol="__bucket",
                      handleInvalid="keep").transform(keyed)
+    # Nulls sort first, so they get a bucket before all others; NaN sorts
+    # last and stays in the bucket the Bucketizer keeps for it.
+    out = out.withColumn("__bucket", F.when(F.col("__bucket_key").isNull(), F.lit(-1.0))
+                         .otherwise(F.col("__bucket")))
     return out.drop("__bucket_key")
 
 
