@@ -21,12 +21,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabforge.shipping import ship_by_value
+
 from tabforge.functions.arrays import argmax_index, channel_means, one_hot
 from tabforge.functions.text import file_extension, file_name, label_from_filename
 from tabforge.operators.metrics import smoothed_cross_entropy_expr
 from tabforge.operators.models import model_exists, model_path
 from tabforge.plans.common import load
 
+ship_by_value(__name__)
+
 # Side of the square tensors fed to an image model.
 TENSOR_SIDE = 224
 # Stored feature maps: positions (4 x 4) and channels, channel last.

@@ -19,16 +19,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     When neither is set, a folder below the session's warehouse, which is
-    shared storage on a cluster, is used and registered as the checkpoint
-    folder.
+    shared storage on a cluster, is used. The context's checkpoint folder is
+    set once, so ``DataFrame.checkpoint`` works, and the returned folder stays
+    the same for the whole session: paths built on it are stable.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = posixpath.join(warehouse, "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
