@@ -67,8 +67,11 @@ def linear_regressor(label: str = "label") -> LinearRegression:
 def forest_regressor(num_trees: int = 100, seed: int = 42, max_depth: int = 12,
                      subset: str = "all", label: str = "label") -> RandomForestRegressor:
     """Random forest regression; every feature is a split candidate by default."""
+    # Deep trees: each row keeps the id of its current node between levels
+    # (checkpointed every few levels) instead of walking every tree again.
     return RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=num_trees, seed=seed,
-                                 maxDepth=max_depth, featureSubsetStrategy=subset)
+                                 maxDepth=max_depth, featureSubsetStrategy=subset, cacheNodeIds=True,
+                                 checkpointInterval=4, maxMemoryInMB=1024)
 
 
 def positive_probability(col: str = "probability") -> Column:

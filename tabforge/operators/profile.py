@@ -110,17 +110,25 @@ def pearson(x: Column, y: Column) -> Column:
 def correlation_pairs(df: DataFrame, cols: list[str], names: tuple[str, str] = ("col_a", "col_b")) -> DataFrame:
     """One row per pair (earlier, later column): pairwise-complete n and Pearson r.
 
-    All pairs are computed in a single aggregate pass over the table.
+    Each row expands in place into one (pair, x, y) entry per pair, and the
+    entries are grouped by pair with Spark's numerically stable regression
+    aggregates. Map-side partial aggregation leaves one row per pair per task
+    before the shuffle, and the plan stays small however many pairs there are.
     """
-    aggs, entries = [], []
-    for i, a in enumerate(cols):
-        for j in range(i + 1, len(cols)):
-            b = cols[j]
-            xa, xb = q(a).cast("double"), q(b).cast("double")
-            aggs += [F.regr_count(xb, xa).alias(f"n_{i}_{j}"), pearson(xa, xb).alias(f"r_{i}_{j}")]
-            entries.append(F.struct(F.lit(a).alias(names[0]), F.lit(b).alias(names[1]),
-                                    F.col(f"n_{i}_{j}").alias("n"), F.col(f"r_{i}_{j}").alias("corr")))
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    def lit(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def ref(c: str) -> str:
+        return "CAST(`" + c.replace("`", "``") + "` AS DOUBLE)"
+
+    # One SQL expression: hundreds of pairs would otherwise cost one
+    # round trip to the JVM per struct field.
+    entries = ", ".join(f"named_struct({lit(names[0])}, {lit(a)}, {lit(names[1])}, {lit(b)}, "
+                        f"'__x', {ref(a)}, '__y', {ref(b)})"
+                        for i, a in enumerate(cols) for b in cols[i + 1:])
+    long = df.selectExpr(f"inline(array({entries}))")
+    x, y = F.col("__x"), F.col("__y")
+    return long.groupBy(names[0], names[1]).agg(F.regr_count(y, x).alias("n"), pearson(x, y).alias("corr"))
 
 
 def histogram(df: DataFrame, col: str, bins: int, by: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler
@@ -154,17 +154,31 @@ FROM photo_features
 # --- image tensors -----------------------------------------------------------
 
 def _tensor_batches(side: int):
+    """Arrow batches of decoded images to batches of flat RGB tensors.
+
+    Pixels of a batch are sampled into one preallocated float32 block, and the
+    output list column is built over that block without copying it.
+    """
+    width = side * side * 3
+
     def convert(batches):
-        for pdf in batches:
-            out = []
-            for data, h, w, nc in zip(pdf["data"], pdf["height"], pdf["width"], pdf["n_channels"]):
-                img = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), int(nc))
-                rows = (np.arange(side) * int(h)) // side
-                cols = (np.arange(side) * int(w)) // side
-                sample = img[rows][:, cols]
-                rgb = sample[:, :, [2, 1, 0]] if nc >= 3 else np.repeat(sample[:, :, :1], 3, axis=2)
-                out.append((rgb.astype(np.float32) / np.float32(255.0)).reshape(-1))
-            yield pd.DataFrame({"path": pdf["path"], "pixels": out})
+        for batch in batches:
+            n = batch.num_rows
+            heights = batch.column("height").to_numpy(zero_copy_only=False)
+            widths = batch.column("width").to_numpy(zero_copy_only=False)
+            channels = batch.column("n_channels").to_numpy(zero_copy_only=False)
+            block = np.empty((n, side, side, 3), dtype=np.float32)
+            for i, data in enumerate(batch.column("data").to_pylist()):
+                h, w, nc = int(heights[i]), int(widths[i]), int(channels[i])
+                img = np.frombuffer(data, dtype=np.uint8).reshape(h, w, nc)
+                sample = img[(np.arange(side) * h) // side][:, (np.arange(side) * w) // side]
+                # Stored channel order is blue-green-red(-alpha); grey is repeated.
+                block[i] = sample[:, :, [2, 1, 0]] if nc >= 3 else sample[:, :, :1]
+            block /= np.float32(255.0)
+            offsets = pa.array(np.arange(n + 1, dtype=np.int64) * width, type=pa.int64())
+            pixels = pa.LargeListArray.from_arrays(offsets, pa.array(block.reshape(-1)))
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pixels.cast(pa.list_(pa.float32()))],
+                                             names=["path", "pixels"])
     return convert
 
 
@@ -175,7 +189,7 @@ def to_tensors(df: DataFrame, side: int = TENSOR_SIDE) -> DataFrame:
     so batches are kept small by ``spark.sql.execution.arrow.maxRecordsPerBatch``.
     """
     rows = df.where(F.col("height") != -1).select("path", "data", "height", "width", "n_channels")
-    return rows.mapInPandas(_tensor_batches(side), "path string, pixels array<float>")
+    return rows.mapInArrow(_tensor_batches(side), "path string, pixels array<float>")
 
 
 def image_tensors(spark: SparkSession, folder: str) -> DataFrame:

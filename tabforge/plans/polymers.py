@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.numeric import DECIMAL_PATTERN, parse_decimal
 from tabforge.functions.text import strip_whitespace
-from tabforge.operators.graphs import cycle_count, graph_features, undirected_edges
+from tabforge.operators.graphs import cycle_count, graph_components, graph_features, undirected_edges
 from tabforge.operators.split import assign_folds
 from tabforge.plans.common import load
 
@@ -479,25 +479,37 @@ FROM a LEFT JOIN b ON a.mol_id = b.mol_id
 
 def molecule_graphs(spark: SparkSession, folder: str) -> DataFrame:
     """Per molecule: atoms, bonds, components, diameter, mean path and cycles."""
+    g = graph_features(*_molecule_nodes_edges(spark, folder))
+    return g.select(F.col("graph_id").alias("mol_id"), F.col("n_nodes").alias("n_atoms"),
+                    F.col("n_edges").alias("n_bonds"), "components", "diameter", "mean_path",
+                    cycle_count(F.col("n_edges"), F.col("n_nodes"), F.col("components")).alias("cycles"))
+
+
+def _molecule_nodes_edges(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     nodes = load(spark, folder, "mol_atoms", ["mol_id", "atom_idx"]).select(
         F.col("mol_id").alias("graph_id"), F.col("atom_idx").alias("node"))
     edges = undirected_edges(load(spark, folder, "mol_bonds", ["mol_id", "src_atom", "dst_atom"]),
                              "mol_id", "src_atom", "dst_atom")
-    g = graph_features(nodes, edges)
+    return nodes, edges
+
+
+def molecule_component_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per molecule: atoms, bonds, components and cycles, without path search."""
+    g = graph_components(*_molecule_nodes_edges(spark, folder))
     return g.select(F.col("graph_id").alias("mol_id"), F.col("n_nodes").alias("n_atoms"),
-                    F.col("n_edges").alias("n_bonds"), "components", "diameter", "mean_path",
+                    F.col("n_edges").alias("n_bonds"), "components",
                     cycle_count(F.col("n_edges"), F.col("n_nodes"), F.col("components")).alias("cycles"))
 
 
 def molecule_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected pieces of each molecule graph."""
-    g = molecule_graphs(spark, folder)
+    g = molecule_component_counts(spark, folder)
     return g.select("mol_id", "n_atoms", "n_bonds", "components", (F.col("components") == 1).alias("connected"))
 
 
 def molecule_cycle_count(spark: SparkSession, folder: str) -> DataFrame:
     """Independent rings of each molecule graph."""
-    return molecule_graphs(spark, folder).select("mol_id", "cycles")
+    return molecule_component_counts(spark, folder).select("mol_id", "cycles")
 
 
 def molecule_diameter(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,3 +168,23 @@ def test_restarted_stream_writes_each_reading_once(spark, small_dir):
     distinct_udi = spark.read.parquet(f"{small_dir}/machine_readings.parquet").select("udi").distinct().count()
     assert first.count() == again.count() == distinct_udi
     assert again.select("udi").distinct().count() == distinct_udi
+
+
+def test_dense_and_per_node_path_search_agree(monkeypatch):
+    import numpy as np
+
+    from tabforge.operators import graphs
+    rng = random.Random(2)
+    for n in (2, 5, 17, 40):
+        # A random spanning tree plus a few extra bonds: connected, with rings.
+        a = [i for i in range(1, n)]
+        b = [rng.randrange(i) for i in range(1, n)]
+        for _ in range(n // 4):
+            u, v = rng.sample(range(n), 2)
+            a.append(u)
+            b.append(v)
+        a, b = np.array(a), np.array(b)
+        dense = graphs._distances(n, a, b)
+        monkeypatch.setattr(graphs, "DENSE_LIMIT", 0)
+        assert graphs._distances(n, a, b) == dense, n
+        monkeypatch.setattr(graphs, "DENSE_LIMIT", 512)
