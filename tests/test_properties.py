@@ -187,4 +187,4 @@ def test_dense_and_per_node_path_search_agree(monkeypatch):
         dense = graphs._distances(n, a, b)
         monkeypatch.setattr(graphs, "DENSE_LIMIT", 0)
         assert graphs._distances(n, a, b) == dense, n
-        monkeypatch.setattr(graphs, "DENSE_LIMIT", 512)
+        monkeypatch.setattr(graphs, "DENSE_LIMIT", 10**6)
