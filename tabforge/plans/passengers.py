@@ -260,6 +260,33 @@ FROM grid CROSS JOIN rng
 LEFT JOIN c ON grid.survived IS NOT DISTINCT FROM c.survived AND grid.bin = c.bin
 """
 
+def fare_log_histogram(spark: SparkSession, folder: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of ln(1 + fare) per survival outcome.
+
+    Fares are heavily right-skewed; the log view spreads the many cheap
+    tickets over several bins instead of piling them into the first one.
+    """
+    p = _train(passengers(spark, folder, ["dataset", "survived", "fare"])).where(F.col("fare").isNotNull())
+    p = p.withColumn("log_fare", F.log(F.col("fare").cast("double") + 1.0))
+    return profile.histogram(p.where(F.col("log_fare").isNotNull()), "log_fare", bins, "survived")
+
+
+FARE_LOG_HISTOGRAM_SQL = """
+WITH r AS (SELECT survived, ln(1.0 + fare::DOUBLE) AS x FROM passengers
+           WHERE dataset = 'train' AND fare IS NOT NULL AND fare > -1),
+rng AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 20.0::DOUBLE AS w FROM r),
+b AS (SELECT r.survived, CASE WHEN w = 0 THEN 1 ELSE least(CAST(floor((x - lo) / w) AS INTEGER) + 1, 20) END AS bin
+      FROM r, rng),
+g AS (SELECT survived, count(*) AS gn FROM r GROUP BY survived),
+grid AS (SELECT g.survived, g.gn, s.bin::INTEGER AS bin FROM g, range(1, 21) s(bin)),
+c AS (SELECT survived, bin, count(*) AS cnt FROM b GROUP BY ALL)
+SELECT grid.survived, grid.bin, lo + (grid.bin - 1) * w AS lower, lo + grid.bin * w AS upper,
+       coalesce(cnt, 0)::BIGINT AS count,
+       CASE WHEN w > 0 THEN coalesce(cnt, 0) / (gn * w) END AS density
+FROM grid CROSS JOIN rng
+LEFT JOIN c ON grid.survived IS NOT DISTINCT FROM c.survived AND grid.bin = c.bin
+"""
+
 # Grid of the age density: 101 points from 0 to 80 years.
 AGE_GRID = [i * 0.8 for i in range(101)]
 
@@ -318,6 +345,26 @@ FROM passengers WHERE dataset = 'train' AND survived IS NOT NULL GROUP BY ALL
 """
 
 
+def survival_rate_by_family_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate with a 95 % normal interval per family size.
+
+    Family size is siblings/spouses + parents/children + the passenger; a
+    passenger with either count unknown falls in the null group.
+    """
+    p = _train(passengers(spark, folder, ["dataset", "sibsp", "parch", "survived"]))
+    p = p.where(F.col("survived").isNotNull()).withColumn(
+        "family_size", (F.col("sibsp") + F.col("parch") + 1).cast("int"))
+    return profile.target_rate(p, ["family_size"], "survived")
+
+
+SURVIVAL_RATE_BY_FAMILY_SIZE_SQL = """
+SELECT CAST(sibsp + parch + 1 AS INTEGER) AS family_size, count(*) AS n, avg(survived::DOUBLE) AS rate,
+       avg(survived::DOUBLE) - 1.96 * stddev_samp(survived::DOUBLE) / sqrt(count(*)) AS lower,
+       avg(survived::DOUBLE) + 1.96 * stddev_samp(survived::DOUBLE) / sqrt(count(*)) AS upper
+FROM passengers WHERE dataset = 'train' AND survived IS NOT NULL GROUP BY ALL
+"""
+
+
 def sex_rule_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of 'women survive, men do not' per class, plus all classes (pclass null)."""
     p = _train(passengers(spark, folder, ["dataset", "pclass", "sex", "survived"]))
