@@ -240,3 +240,12 @@ def approx_quantiles(df: DataFrame, col: str, by: str, probs: list[float], accur
         F.count(x).alias("n"), F.percentile_approx(x, F.array(*[F.lit(p) for p in probs]), accuracy).alias("__q"))
     entries = F.array(*[F.struct(F.lit(p).alias("p"), F.get("__q", i).alias("value")) for i, p in enumerate(probs)])
     return agg.select(q(by), "n", F.inline(entries)).select(q(by), "p", "n", "value")
+
+
+def with_axis_limits(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
+    """Add the shared limits of an actual-against-predicted plot: the smallest
+    and largest of both columns over all rows (two numbers, learned first and
+    added as constants)."""
+    lo, hi = df.agg(F.least(F.min(q(actual)), F.min(q(predicted))),
+                    F.greatest(F.max(q(actual)), F.max(q(predicted)))).first()
+    return df.withColumns({"axis_min": F.lit(lo).cast("double"), "axis_max": F.lit(hi).cast("double")})

@@ -398,6 +398,17 @@ def house_price_scores(spark: SparkSession, folder: str) -> DataFrame:
                     rmsle_expr(F.col("sale_price"), F.col("__med")).alias("median_rmsle"))
 
 
+def house_price_actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out actual and predicted sale price per house, with residuals and
+    the shared axis limits of the actual-against-predicted plot."""
+    rows = price_rows(spark, folder).persist()
+    model = price_model(spark, folder, rows)
+    held = model.transform(rows.where((F.col("split") == "holdout") & F.col("sale_price").isNotNull()))
+    scored = held.select("house_id", F.col("sale_price").cast("double").alias("actual"),
+                         F.col("prediction").alias("predicted"))
+    return profile.with_axis_limits(scored).withColumn("residual", F.col("actual") - F.col("predicted"))
+
+
 def house_price_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predicted sale price of every test house, written as a header CSV."""
     from tabforge.sources.csv import write_csv
