@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.numeric import DECIMAL_PATTERN, parse_decimal
 from tabforge.functions.text import strip_whitespace
+from tabforge.operators.fingerprint import neighborhood_fingerprint
 from tabforge.operators.graphs import cycle_count, graph_components, graph_features, undirected_edges
 from tabforge.operators.split import assign_folds
 from tabforge.plans.common import load
@@ -477,6 +478,20 @@ FROM a LEFT JOIN b ON a.mol_id = b.mol_id
 """
 
 
+# Fingerprint size: bit positions the neighbourhood identifiers fold into.
+FINGERPRINT_BITS = 2048
+
+
+def molecule_neighborhood_fingerprint(spark: SparkSession, folder: str, radius: int = 2,
+                                      n_bits: int = FINGERPRINT_BITS) -> DataFrame:
+    """Hashed atom-neighbourhood bits (radius 0..2) of every molecule, long
+    form: (mol_id, bit, count). The same molecule numbered differently gets
+    the same bits."""
+    atoms = load(spark, folder, "mol_atoms", ["mol_id", "atom_idx", "element", "aromatic", "charge"])
+    bonds = load(spark, folder, "mol_bonds", ["mol_id", "src_atom", "dst_atom", "bond_order"])
+    return neighborhood_fingerprint(atoms, bonds, radius, n_bits)
+
+
 def molecule_graphs(spark: SparkSession, folder: str) -> DataFrame:
     """Per molecule: atoms, bonds, components, diameter, mean path and cycles."""
     g = graph_features(*_molecule_nodes_edges(spark, folder))
