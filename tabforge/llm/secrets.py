@@ -210,6 +210,23 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return kept.mapInArrow(run, schema)
 
 
+def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with ``mark`` in place of each secret, or of several that overlap; ``n_chars``, if there, is counted anew.
+
+    Texts without secrets stay as they are, null ones too.
+    """
+    text = F.expr("""aggregate(secrets, named_struct('at', 0L, 'out', ''), (t, s) -> named_struct(
+        'at', greatest(t.at, s.end),
+        'out', if(s.start < t.at, t.out, concat(t.out, substring(text, int(t.at + 1), int(s.start - t.at)), '{}'))),
+        t -> concat(t.out, substring(text, int(t.at + 1))))""".format(mark.replace("'", "\\'")))
+    found = find_secrets(docs)
+    changed = found.withColumn("text", F.when(F.size("secrets") > 0, text).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        counted = F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+        changed = changed.withColumn("n_chars", counted)
+    return changed.drop("secrets")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers and places of the secrets in every document."""
     joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
