@@ -89,11 +89,16 @@ def rarity(docs: DataFrame) -> np.ndarray:
     """The weight of a shingle by its slot: the logarithm of how rare it is among all texts."""
 
     def tally(batches):
-        memo, total = {}, np.zeros(DF_SLOTS + (1 << 14))
+        memo, total, waiting = {}, np.zeros(DF_SLOTS + (1 << 14)), []
         for batch in batches:
             for a, b in text_slices(batch["text"]):
-                total[:DF_SLOTS] += np.bincount(_slot(shingles(batch["text"][a:b].cast(pa.binary()).to_pylist(), memo)[1]), minlength=DF_SLOTS)
+                waiting.append(_slot(shingles(batch["text"][a:b].cast(pa.binary()).to_pylist(), memo)[1]))
             total[DF_SLOTS] += batch.num_rows
+            if sum(map(len, waiting)) > DF_SLOTS:
+                total[:DF_SLOTS] += np.bincount(np.concatenate(waiting), minlength=DF_SLOTS)
+                waiting = []
+        if waiting:
+            total[:DF_SLOTS] += np.bincount(np.concatenate(waiting), minlength=DF_SLOTS)
         return total
 
     seen = summed_counts(docs.select("text"), tally, DF_SLOTS + (1 << 14))

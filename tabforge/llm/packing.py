@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm import bpe, words
+from tabforge.llm.bpe import encode_texts, read_tokenizer
 from tabforge.llm.common import documents, tokenizer_folder
 from tabforge.llm.words import WordEncoder, text_slices
 from tabforge.shipping import ship_by_value
@@ -110,7 +111,7 @@ def pack(docs: DataFrame, tokenizer_path: str, windows: tuple[int, ...] = WINDOW
     Repeated rows are packed as often as they occur. An empty table gives an
     empty result.
     """
-    source = bpe.read_tokenizer(tokenizer_path)
+    source = read_tokenizer(tokenizer_path)
 
     def run(batches):
         encoder, pool, tokens, ids_of = WordEncoder.of_worker(source), _Pool(windows), {}, {}
@@ -141,7 +142,7 @@ def pack(docs: DataFrame, tokenizer_path: str, windows: tuple[int, ...] = WINDOW
         for batch in batches:
             for a, b in text_slices(batch["text"]):
                 encoder.make_room()
-                flat, ends = bpe.encode_texts(encoder, batch["text"][a:b].cast(pa.binary()).to_pylist())
+                flat, ends = encode_texts(encoder, batch["text"][a:b].cast(pa.binary()).to_pylist())
                 for key, x, y in zip(batch["doc_id"][a:b].to_pylist(), ends, ends[1:]):
                     tokens[doc], ids_of[doc] = np.append(flat[x:y], end_id).astype("<u4"), key
                     left = len(tokens[doc])

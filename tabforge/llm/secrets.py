@@ -11,6 +11,7 @@ hold a digit can belong to a secret it adds.
 
 from __future__ import annotations
 
+import pickle
 import re
 from dataclasses import dataclass
 from zlib import crc32
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tabforge.llm import words
 from tabforge.llm.common import documents
 from tabforge.llm.words import text_slices
-from tabforge.shipping import ship_by_value
+from tabforge.shipping import broadcast_by_value, ship_by_value
 
 for module in (__name__, words.__name__):
     ship_by_value(module)
@@ -194,14 +195,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     exclusive; spans are in order of start, then of ``KINDS``. Null and empty
     texts have none. Other columns stay; one named ``secrets`` is replaced.
     """
-    field = docs.sparkSession.sparkContext.broadcast(fit_field(docs))
+    sent = broadcast_by_value(docs.sparkSession, fit_field(docs))
     kept = docs.drop("secrets")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches):
+        field = pickle.loads(sent.value)
         for batch in batches:
             for a, b in text_slices(batch["text"].fill_null("")):
-                found = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in all_spans(t or "", field.value)]
+                found = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in all_spans(t or "", field)]
                          for t in batch["text"][a:b].to_pylist()]
                 yield pa.record_batch([*batch.slice(a, b - a).columns, pa.array(found, kind)],
                                       names=[*batch.schema.names, "secrets"])

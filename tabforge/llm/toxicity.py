@@ -8,6 +8,7 @@ texts.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from tabforge.llm import words
 from tabforge.llm.common import documents
 from tabforge.llm.words import text_slices
-from tabforge.shipping import ship_by_value
+from tabforge.shipping import broadcast_by_value, ship_by_value
 from tabforge.sources.tables import read_table
 
 for module in (__name__, words.__name__):
@@ -158,19 +159,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     wanted = labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
     features, known = labelled_features(docs, wanted, ("poor", "toxic"))
     models, _ = fit_chain(features, known)
-    session = docs.sparkSession
-    sent = session.sparkContext.broadcast(models)
+    sent = broadcast_by_value(docs.sparkSession, models)
     added = ["p_poor", "p_toxic"]
     kept = docs.drop(*added, "toxic")
 
     def run(batches):
         memo: dict[bytes, int] = {}
+        chain = pickle.loads(sent.value)
         for batch in batches:
             text = batch["text"].fill_null("")
             for a, b in text_slices(text):
                 rows = Rows(word_features(text[a:b].cast(pa.binary()).to_pylist(), memo))
                 p = np.zeros((rows.n, 0))
-                for model in sent.value:
+                for model in chain:
                     p = np.column_stack([p, model.probability(rows, p)])
                 yield pa.record_batch([*batch.slice(a, b - a).columns, *p.T], names=[*batch.schema.names, *added])
 
