@@ -10,9 +10,16 @@ executors only need NumPy and pandas, not this package on their path.
 from __future__ import annotations
 
 import sys
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_by_value(spark: SparkSession, value: Any) -> Broadcast[bytes]:
+    """Broadcast objects of this package's classes; tasks read them with ``pickle.loads``."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
