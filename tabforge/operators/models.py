@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.operators.columns import q
+from tabforge.sources.tables import folder_state
 from tabforge.workspace import work_path
 
 # Value standing in for a missing feature (paired with an indicator column).
@@ -85,9 +86,12 @@ def feature_importance(model, names: list[str], spark: SparkSession) -> DataFram
     return spark.createDataFrame([(n, float(v)) for n, v in zip(names, values)], "feature string, importance double")
 
 
-def model_path(spark: SparkSession, name: str, *keys) -> str:
-    """Stable location for a named model fitted on given inputs and settings."""
-    digest = hashlib.sha1(repr(keys).encode()).hexdigest()[:16]
+def model_path(spark: SparkSession, name: str, folder: str, *keys) -> str:
+    """Location for a named model fitted on the tables in ``folder`` with given settings.
+
+    It stays the same while the tables do, and is a new one once any of them changes.
+    """
+    digest = hashlib.sha1(repr((folder, folder_state(spark, folder), keys)).encode()).hexdigest()[:16]
     return work_path(spark, "models", f"{name}-{digest}")
 
 

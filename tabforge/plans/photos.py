@@ -153,16 +153,20 @@ FROM photo_features
 
 # --- image tensors -----------------------------------------------------------
 
+#: Tensors held in memory together, whatever the size of Spark's batches.
+IMAGES_AT_ONCE = 64
+
+
 def _tensor_batches(side: int):
     """Arrow batches of decoded images to batches of flat RGB tensors.
 
-    Pixels of a batch are sampled into one preallocated float32 block, and the
+    Pixels of up to ``IMAGES_AT_ONCE`` images are sampled into one preallocated float32 block, and the
     output list column is built over that block without copying it.
     """
     width = side * side * 3
 
     def convert(batches):
-        for batch in batches:
+        for batch in (whole.slice(at, IMAGES_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, IMAGES_AT_ONCE)):
             n = batch.num_rows
             heights = batch.column("height").to_numpy(zero_copy_only=False)
             widths = batch.column("width").to_numpy(zero_copy_only=False)
@@ -185,8 +189,8 @@ def _tensor_batches(side: int):
 def to_tensors(df: DataFrame, side: int = TENSOR_SIDE) -> DataFrame:
     """Decoded pixels to ``side`` x ``side`` RGB tensors in [0, 1], nearest-neighbour sampled.
 
-    Runs per Arrow batch in NumPy; each output row is ``side*side*3`` floats,
-    so batches are kept small by ``spark.sql.execution.arrow.maxRecordsPerBatch``.
+    Runs per Arrow batch in NumPy, some images at a time; each output row is
+    ``side*side*3`` floats.
     """
     rows = df.where(F.col("height") != -1).select("path", "data", "height", "width", "n_channels")
     return rows.mapInArrow(_tensor_batches(side), "path string, pixels array<float>")

@@ -2,8 +2,9 @@
 files present in the table folder.
 
 Each job keeps its checkpoint and output below the shared checkpoint folder,
-under a name derived from the source folder, so running it again resumes from
-its checkpoint instead of starting over.
+under a name derived from the source folder and its oldest file. Running it again
+resumes from its checkpoint and takes in the files added since. A replaced table
+has another oldest file and starts a new run.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabforge.sources.tables import table_path
+from tabforge.sources.tables import is_folder, oldest_file, table_path
 from tabforge.streaming import readings as R
 from tabforge.workspace import work_path
 
@@ -20,11 +21,15 @@ READINGS_FILE = "machine_readings.parquet"
 
 
 def _run_dir(spark: SparkSession, name: str, folder: str) -> str:
-    return work_path(spark, "streams", f"{name}-{hashlib.sha1(folder.encode()).hexdigest()[:16]}")
+    source = repr((folder, oldest_file(spark, table_path(folder, "machine_readings"))))
+    return work_path(spark, "streams", f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:16]}")
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, "machine_readings")).schema
+    path = table_path(folder, "machine_readings")
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return R.reading_stream(spark, path, schema)
     return R.reading_stream(spark, folder, schema, file_glob=READINGS_FILE)
 
 

@@ -21,13 +21,33 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a *raw* lookup table after checking its row count.
+def _statuses(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, list(fs.listStatus(where))
 
-    Only for tables read straight from storage, where counting is cheap. Above
-    ``max_rows`` the table is returned as is and the planner picks a shuffle
-    join. Aggregated lookup tables are left to adaptive execution, which
-    measures them at run time and broadcasts only what is small.
+
+def folder_state(spark: SparkSession, folder: str) -> list[tuple]:
+    """Name, time of change, size and number of files of each table in ``folder``.
+
+    Differs once a table was replaced, changed or appended to.
+    """
+    fs, found = _statuses(spark, folder)
+    sizes = [fs.getContentSummary(s.getPath()) for s in found]
+    return sorted((s.getPath().getName(), s.getModificationTime(), c.getLength(), c.getFileCount())
+                  for s, c in zip(found, sizes))
+
+
+def oldest_file(spark: SparkSession, path: str) -> tuple:
+    """Time of change, name and size of the first written file of a table.
+
+    Stays the same while files are added and differs once the table is replaced.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    files = [s for s in _statuses(spark, path)[1] if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    return min((s.getModificationTime(), s.getPath().getName(), s.getLen()) for s in files)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than one file."""
+    found = _statuses(spark, path)[1]
+    return len(found) != 1 or found[0].getPath().getName() != posixpath.basename(path)
