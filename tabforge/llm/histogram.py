@@ -20,8 +20,10 @@ def summed_counts(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], n
     """The sum of the arrays of ``size`` counts that ``tally`` makes of each task's rows.
 
     The result has a fixed size, however many rows there are. ``size`` is a
-    multiple of ``BLOCK``.
+    multiple of ``BLOCK``. Small partitions are read by one task together, two
+    tasks a core, as every task sends its own counts.
     """
+    rows = rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches):
         for i, block in enumerate(tally(batches).astype(np.float32).reshape(-1, BLOCK)):

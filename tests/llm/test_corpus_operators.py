@@ -148,3 +148,25 @@ def test_scores_are_probabilities_that_know_the_corpus(spark):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(c > 0 for c in found), n) and row.score < 0
     held = got[got.held_out]
     assert held.score.sum() / np.log10(2) > -4 * sum(len((dict(rows)[i] or "").encode()) + 1 for i in held.doc_id)
+
+
+def test_word_context_beats_word_frequencies_on_held_out_texts(spark):
+    # Made-up texts in which each word mostly decides the next one.
+    r, n = random.Random(10), 200
+    rows = []
+    for i in range(400):
+        at, row = r.randrange(n), []
+        for _ in range(60):
+            row.append(f"w{at}")
+            at = (at * 7 + 3) % n if r.random() < 0.9 else r.randrange(n)
+        rows.append((i, " ".join(row)))
+    got = language_model.score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") % 5 == 1).toPandas()
+    held = got[got.held_out]
+    assert held.score.sum() > 0.6 * held.base_score.sum()
+
+
+def test_scores_without_training_texts(spark):
+    docs = spark.createDataFrame([(1, "some text"), (1, None)], DOCS)
+    got = language_model.score_texts(docs, F.lit(True)).toPandas()
+    assert sorted(got.n_tokens) == [1, 3] and (got.n_known == 0).all() and np.isfinite(got.score).all()
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
