@@ -16,6 +16,16 @@ ship_by_value(__name__)
 BLOCK = 1 << 14
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Whole numbers with their bytes sorted by place, so that small ones shrink to little."""
+    return pa.compress(np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, 8 * BLOCK, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view("<u8").ravel()
+
+
 def summed_counts(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """The sum of the arrays of ``size`` counts that ``tally`` makes of each task's rows.
 
@@ -26,16 +36,18 @@ def summed_counts(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], n
     rows = rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches):
-        for i, block in enumerate(tally(batches).astype(np.float32).reshape(-1, BLOCK)):
+        for i, block in enumerate(tally(batches).reshape(-1, BLOCK)):
             if block.any():
-                yield pa.record_batch([pa.array([i], pa.int32()), pa.array([block.tobytes()])], names=["block", "n"])
+                yield pa.record_batch([pa.array([i], pa.int32()), pa.array([_packed(block)])], names=["block", "n"])
 
     def add(table):
-        total = sum(np.frombuffer(n.as_buffer(), np.float32).astype(np.float64) for n in table["n"])
-        return pa.table({"block": table["block"][:1], "n": pa.array([total.astype(np.float32).tobytes()])})
+        total = np.zeros(BLOCK, np.uint64)
+        for n in table["n"]:
+            total += _unpacked(n.as_py())
+        return pa.table({"block": table["block"][:1], "n": pa.array([_packed(total)])})
 
     schema = "block int, n binary"
     out = np.zeros((size // BLOCK, BLOCK), np.float32)
-    for block, n in rows.mapInArrow(run, schema).groupBy("block").applyInArrow(add, schema).collect():
-        out[block] = np.frombuffer(n, np.float32)
+    for block, n in rows.mapInArrow(run, schema).groupBy("block").applyInArrow(add, schema).toLocalIterator():
+        out[block] = _unpacked(n)
     return out.ravel()
