@@ -7,7 +7,9 @@ one family, and neighbouring stretches mostly share theirs, so a family's run of
 stretches travels as one piece of text, about a hundred bytes apart. Families met
 once, nearly all, are done with; so are those whose runs are all equal. For the
 others the stretches themselves are sorted by hash, and neighbours in that order
-are compared again by a second hash and by their bytes.
+are compared again by a second hash and by their bytes. Families too large for one
+task, such as those at the edges of a passage with thousands of surroundings, have
+their stretches counted by two hashes all over the cluster.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ for module in (__name__, words.__name__):
 
 #: Length of the strings whose repetition counts, and of those that name families.
 STRETCH, GRAM = 400, 200
+#: Bytes of a family that one task compares by itself.
+MOST_TOGETHER = 1 << 18
 
 _BYTE = np.random.default_rng(400).integers(0, 1 << 63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
@@ -70,10 +74,15 @@ def families(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return least[first], first, last, inside
 
 
+def stretch_starts(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where the stretches of the pieces ``begin:end`` start."""
+    size = end - begin - STRETCH + 1
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+
+
 def repeated_starts(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The starts, within the pieces ``data[begin:end]``, of stretches that occur twice or more in them."""
-    size = end - begin - STRETCH + 1
-    start = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+    start = stretch_starts(begin, end)
     hashes = string_hashes(data, STRETCH)[start]
     order = np.argsort(hashes, kind="stable")
     same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
@@ -138,6 +147,54 @@ def mixed_spans(pieces: DataFrame) -> DataFrame:
     return pieces.repartition("family").sortWithinPartitions("family").mapInArrow(run, "key long, begin long, end long")
 
 
+def counted_spans(pieces: DataFrame) -> DataFrame:
+    """Spans of repeated stretches in ``pieces`` (``family``, ``key``, ``first``, ``data``), however many share a family.
+
+    Stretches that occur twice in what a task reads at a time are known to be
+    repeated. Of these one row is counted; the others are counted with their places.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for i, j in text_slices(batch["data"], 1 << 20):
+                data = batch["data"][i:j].to_pylist()
+                size = np.array(list(map(len, data)))
+                begin = np.cumsum(size) - size
+                start, flat = stretch_starts(begin, begin + size), np.frombuffer(b"".join(data), np.uint8)
+                hashes, check = (string_hashes(flat, STRETCH, which)[start] for which in (0, 1))
+                order = np.lexsort((check, hashes))
+                new = np.concatenate([[True], (hashes[order[1:]] != hashes[order[:-1]]) | (check[order[1:]] != check[order[:-1]])])
+                group = np.flatnonzero(new)
+                n = np.diff(np.append(group, len(order)))
+                again = np.zeros(len(start), bool)
+                again[order] = np.repeat(n > 1, n)
+                piece = np.searchsorted(begin, start, "right") - 1
+                at = start + (batch["first"][i:j].to_numpy() - begin)[piece]
+                # Known places, as spans of neighbours.
+                known = np.flatnonzero(again)
+                edge = np.flatnonzero(np.concatenate([[True], (np.diff(known) > 1) | (np.diff(piece[known]) > 0)])[:len(known)])
+                low, high = known[edge], known[np.append(edge[1:], len(known)) - 1] if len(edge) else edge
+                none = pa.nulls(len(low), pa.int64())
+                yield pa.record_batch([batch["key"][i:j].take(pa.array(piece[low])), pa.array(at[low]), pa.array(at[high] + STRETCH), none, none, none], names=names)
+                one = order[group]
+                yield pa.record_batch([batch["key"][i:j].take(pa.array(piece[one])), pa.array(at[one]), pa.array(at[one] + STRETCH),
+                                       pa.array(_signed(hashes[one])), pa.array(_signed(check[one])), pa.array(n)], names=names)
+
+    names = ["key", "begin", "end", "hash", "check", "n"]
+    # Pieces of a family lie side by side, but a large family spreads over many tasks.
+    near = settled(pieces.repartitionByRange("family", "key", "first").sortWithinPartitions("family", "key", "first"))
+    places = near.select("key", "first", "data").mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    repeated = places.filter("n > 0").groupBy("hash", "check").agg(F.sum("n").alias("times")).filter("times > 1").select("hash", "check")
+    # Neighbouring starts become one span, a few thousand at a time.
+    starts = (places.filter("n = 1").select("key", "begin", "hash", "check").join(repeated, ["hash", "check"])
+              .groupBy("key", F.expr("begin div 4096").alias("part")).agg(F.sort_array(F.collect_set("begin")).alias("s")))
+    edges = starts.select("key", F.expr("filter(s, (x, i) -> i = 0 OR x - get(s, i - 1) > 1)").alias("low"),
+                          F.expr("filter(s, (x, i) -> i = size(s) - 1 OR get(s, i + 1) - x > 1)").alias("high"))
+    return places.filter("n IS NULL").select("key", "begin", "end").unionByName(
+        edges.select("key", F.explode(F.arrays_zip("low", "high")).alias("e")).select(
+            "key", F.col("e.low").alias("begin"), (F.col("e.high") + STRETCH).alias("end")))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every text without the bytes of passages that occur elsewhere.
 
@@ -151,14 +208,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("key", F.xxhash64("doc_id", "data"))
     runs = family_runs(docs)
     met = settled(runs.groupBy("family").agg(
-        F.count("*").alias("n"), (F.max("inside") | (F.min("run") != F.max("run"))).alias("mixed"))
-        .filter("n > 1 OR mixed").select(F.col("family").alias("f"), "mixed"))
-    hits = settled(runs.join(met, F.col("family") == F.col("f")).select("key", "family", "first", "last", "mixed").distinct())
-    wanted = hits.filter("mixed").groupBy("key").agg(F.collect_list(F.struct("family", "first", "last")).alias("runs"))
-    copies = docs.join(wanted, "key").select("key", F.explode("runs").alias("r"), "data")
-    pieces = copies.select("r.family", "key", "r.first", F.expr(f"substring(data, int(r.first + 1), int(r.last - r.first + {STRETCH}))").alias("data"))
+        F.count("*").alias("n"), (F.max("inside") | (F.min("run") != F.max("run"))).alias("mixed"),
+        F.sum(F.col("last") - F.col("first") + STRETCH).alias("size"))
+        .filter("n > 1 OR mixed").select(F.col("family").alias("f"), "mixed", (F.col("mixed") & (F.col("size") > MOST_TOGETHER)).alias("large")))
+    hits = settled(runs.join(met, F.col("family") == F.col("f")).select("key", "family", "first", "last", "mixed", "large").distinct())
+
+    def pieces(which):
+        wanted = hits.filter(which).groupBy("key").agg(F.collect_list(F.struct("family", "first", "last")).alias("runs"))
+        copies = docs.join(wanted, "key").select("key", F.explode("runs").alias("r"), "data")
+        return copies.select("r.family", "key", "r.first", F.expr(f"substring(data, int(r.first + 1), int(r.last - r.first + {STRETCH}))").alias("data"))
+
     spans = (hits.filter("NOT mixed").select("key", F.col("first").alias("begin"), (F.col("last") + STRETCH).alias("end"))
-             .unionByName(mixed_spans(pieces)))
+             .unionByName(mixed_spans(pieces("mixed AND NOT large"))))
+    if not met.filter("large").isEmpty():
+        spans = spans.unionByName(counted_spans(pieces("large")))
     spans = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
     def cut(batches):

@@ -60,6 +60,26 @@ def test_repeated_passages_go_and_nothing_else(spark):
         assert bytes(got[key].kept) == bytes(np.frombuffer(d, np.uint8)[~gone])
 
 
+def test_a_passage_in_many_surroundings_is_not_held_by_one_task(spark, monkeypatch):
+    # Made-up texts around one passage.
+    r, search = random.Random(11), repeats.repeated_starts
+    noise = lambda n: "".join(r.choices("abcdefgh", k=n))
+    passage = noise(450)
+    rows = [(i, noise(300) + passage + noise(300)) for i in range(700)]
+
+    def bounded(data, begin, end):
+        assert len(data) < 200_000, "a task holds too many pieces"
+        return search(data, begin, end)
+
+    monkeypatch.setattr(repeats, "repeated_starts", bounded)
+    data = [t.encode() for _, t in rows]
+    seen = Counter(hash(d[i:i + 400]) for d in data for i in range(len(d) - 399))
+    got = {x.doc_id: x for x in repeats.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    for (key, _), d in zip(rows, data):
+        again = [i for i in range(len(d) - 399) if seen[hash(d[i:i + 400])] > 1]
+        assert bytes(got[key].kept) == d[:again[0]] + d[again[-1] + 400:]
+
+
 def test_joined_halves_have_the_ids_of_the_whole(tokenizer_path):
     from tokenizers import Tokenizer
 
