@@ -1,7 +1,7 @@
 """Near duplicates by consistent weighted sampling over weighted word shingles.
 
 A text is the multiset of its runs of five words, each weighted by its number of
-occurrences times its rarity in the corpus. Improved consistent weighted sampling
+occurrences times its rarity among the different texts of the corpus. Improved consistent weighted sampling
 draws the same shingle from two texts with a probability equal to their weighted
 Jaccard similarity. Samples are joined to bands; texts that share a band are
 candidates, and the similarity of candidates is computed in full. Linked texts,
@@ -85,8 +85,8 @@ def _slot(shingle: np.ndarray) -> np.ndarray:
     return (shingle >> np.uint64(44)).astype(np.int64)
 
 
-def rarity(docs: DataFrame) -> np.ndarray:
-    """The weight of a shingle by its slot: the logarithm of how rare it is among all texts."""
+def rarity(texts: DataFrame) -> np.ndarray:
+    """The weight of a shingle by its slot: the logarithm of how rare it is among the ``texts``."""
 
     def tally(batches):
         memo, total, waiting = {}, np.zeros(DF_SLOTS + (1 << 14)), []
@@ -101,7 +101,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
             total[:DF_SLOTS] += np.bincount(np.concatenate(waiting), minlength=DF_SLOTS)
         return total
 
-    seen = summed_counts(docs.select("text"), tally, DF_SLOTS + (1 << 14))
+    seen = summed_counts(texts.select("text"), tally, DF_SLOTS + (1 << 14))
     share = seen[:DF_SLOTS] / max(1.0, float(seen[DF_SLOTS]))
     return (np.log(1 / np.clip(share, 1 / RARE, 1)) + 0.05).astype(np.float32)
 
@@ -127,8 +127,8 @@ def band_keys(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.n
     return keys
 
 
-def banded(docs: DataFrame, weights) -> DataFrame:
-    """``doc_id``, ``node`` (a digest that equal texts share) and ``bands`` of every text."""
+def banded(texts: DataFrame, weights) -> DataFrame:
+    """``node``, ``label`` and ``bands`` of every text."""
 
     def run(batches):
         memo: dict[bytes, int] = {}
@@ -139,11 +139,10 @@ def banded(docs: DataFrame, weights) -> DataFrame:
                 if len(text):
                     for i, keys in zip(np.unique(text), band_keys(text, shingle, n * weights.value[_slot(shingle)]).view(np.int64)):
                         bands[i] = keys
-                yield pa.record_batch([batch["doc_id"][a:b], batch["node"][a:b], pa.array(bands, pa.list_(pa.int64()))],
-                                      names=["doc_id", "node", "bands"])
+                yield pa.record_batch([batch["node"][a:b], batch["label"][a:b], pa.array(bands, pa.list_(pa.int64()))],
+                                      names=["node", "label", "bands"])
 
-    return (docs.select("doc_id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("node"), "text")
-            .mapInArrow(run, "doc_id long, node binary, bands array<long>"))
+    return texts.select("node", "label", "text").mapInArrow(run, "node binary, label long, bands array<long>")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
@@ -201,18 +200,18 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     empty. A null id is no class id unless the whole class has none. An empty
     table gives an empty result.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    weights = docs.sparkSession.sparkContext.broadcast(rarity(docs))
-    rows = settled(banded(docs, weights))
-    nodes = settled(rows.groupBy("node").agg(F.min("doc_id").alias("label"), F.any_value("bands").alias("bands")))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("node", F.unhex(F.md5(F.col("text").cast("binary"))))
+    # Copies must not make the shingles of their text common, or its near copies would no longer resemble it.
+    different = settled(docs.groupBy("node").agg(F.min("doc_id").alias("label"), F.any_value("text").alias("text")))
+    weights = docs.sparkSession.sparkContext.broadcast(rarity(different))
+    nodes = settled(banded(different, weights))
     bands = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = bands.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1")
     live = settled(bands.join(shared, ["band", "key"]))
     known = live.groupBy("node").agg(F.sum("n").alias("ties")).join(nodes.select("node", "label"), "node")
     known = settled(known)
-    texts = settled(docs.withColumn("node", F.unhex(F.md5(F.col("text").cast("binary"))))
-                    .join(known.select(F.col("label").alias("doc_id"), F.col("node").alias("n")), "doc_id")
-                    .filter("node = n").select("node", "text").dropDuplicates(["node"]))
+    texts = settled(different.join(known.select("node"), "node").select("node", "text"))
     centres = live.join(known, "node").groupBy("band", "key").agg(F.max(F.struct("ties", "node")).node.alias("b"))
     pairs = live.join(centres, ["band", "key"]).filter("node != b").select(F.col("node").alias("a"), "b").distinct()
     links = settled(similar(pairs, texts, weights, least))
@@ -230,7 +229,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
         labels = spread_labels(labels, links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     found = labels.join(degree, "node", "left")
-    return (rows.join(nodes.select("node", F.col("label").alias("first")), "node").join(found, "node", "left")
+    return (docs.select("doc_id", "node").join(nodes.select("node", F.col("label").alias("first")), "node").join(found, "node", "left")
             .select("doc_id", F.coalesce("label", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))
 

@@ -114,6 +114,16 @@ def test_near_duplicates_are_found_through_others(spark):
     assert [i for i in got if got[i].kept] and got[0].kept and not got[3].kept
 
 
+def test_near_copies_of_a_text_with_many_copies_are_found(spark):
+    r = random.Random(12)
+    words = lambda: [f"w{r.randrange(10**6)}" for _ in range(100)]
+    hot = words()
+    rows = [(i, " ".join(hot)) for i in range(40)] + [(40, " ".join([*hot[:50], "other", *hot[51:]]))]
+    rows += [(i, " ".join(words())) for i in range(41, 61)]
+    got = {x.doc_id: x.class_id for x in near_dedup.near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i] == (0 if i <= 40 else i) for i in got)
+
+
 def test_search_equals_all_products(spark):
     x = np.random.default_rng(6).integers(-40, 40, (700, 8)).astype(float)
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
