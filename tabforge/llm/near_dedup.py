@@ -193,8 +193,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
 
     ``docs`` has ``doc_id`` and ``text``. Returns one row per input row:
     ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class), ``n_links``
-    (different texts found similar to its own) and ``kept``, true for the document
-    that gives the class its id.
+    (links of its text that were used to build the class, not all similar texts)
+    and ``kept``, true for the document that gives the class its id.
 
     Equal texts are always in one class, texts without words too. Null counts as
     empty. A null id is no class id unless the whole class has none. An empty
