@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.numeric import DECIMAL_PATTERN, parse_decimal
 from tabforge.functions.text import strip_whitespace
-from tabforge.operators.fingerprint import neighborhood_fingerprint
+from tabforge.operators.fingerprint import neighborhood_fingerprint, neighborhood_identifiers
 from tabforge.operators.graphs import cycle_count, graph_components, graph_features, undirected_edges
+from tabforge.operators.set_search import most_similar
 from tabforge.operators.split import assign_folds
 from tabforge.plans.common import load
 
@@ -492,6 +493,23 @@ def molecule_neighborhood_fingerprint(spark: SparkSession, folder: str, radius:
     return neighborhood_fingerprint(atoms, bonds, radius, n_bits)
 
 
+def nearest_training_molecule(spark: SparkSession, folder: str) -> DataFrame:
+    """For each test polymer, the most similar other molecule among the training polymers.
+
+    Molecules are compared by the share of common atom environments of radius 0 to 2.
+    A polymer whose molecule is unknown or has no atoms has no neighbour.
+    """
+    atoms = load(spark, folder, "mol_atoms", ["mol_id", "atom_idx", "element", "aromatic", "charge"])
+    bonds = load(spark, folder, "mol_bonds", ["mol_id", "src_atom", "dst_atom", "bond_order"])
+    environments = neighborhood_identifiers(atoms, bonds, radius=2, degree_first=False).select(
+        F.col("mol_id").alias("id"), F.xxhash64("radius", "env").alias("element"))
+    keyed = with_mol_id(polymers(spark, folder, ["polymer_id", "dataset", "smiles"]), aliases(spark, folder))
+    test = keyed.where(F.col("dataset") == "test").select("polymer_id", "mol_id")
+    found = most_similar(environments, _train(keyed).select(F.col("mol_id").alias("id")), test.select(F.col("mol_id").alias("id")))
+    return test.join(found.withColumnRenamed("id", "mol_id"), "mol_id", "left").select(
+        "polymer_id", "mol_id", F.col("nearest").alias("nearest_mol_id"), "similarity")
+
+
 def molecule_graphs(spark: SparkSession, folder: str) -> DataFrame:
     """Per molecule: atoms, bonds, components, diameter, mean path and cycles."""
     g = graph_features(*_molecule_nodes_edges(spark, folder))
@@ -575,11 +593,36 @@ SELECT mol_id, CASE WHEN components = 1 AND n_atoms > 1 THEN sum_d / (n_atoms *
 FROM g"""
 
 
-def molecule_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Descriptors and graph features per molecule."""
-    d = molecule_descriptors(spark, folder)
-    g = molecule_graphs(spark, folder).select("mol_id", *GRAPH_COLUMNS)
-    return d.join(g, "mol_id", "left")
+def polymer_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per training and test polymer: merged labels, count descriptors and graph features.
+
+    Training rows are those of :func:`polymer_label_merge`. A polymer whose molecule
+    is unknown or has no atoms stays, with null features.
+    """
+    train = merged_labels(spark, folder).withColumn("dataset", F.lit("train"))
+    test = keyed_polymers(spark, folder).where(F.col("dataset") == "test").select(
+        "dataset", "polymer_id", "mol_id", F.lit("base").alias("origin"), *[F.lit(None).cast("double").alias(t) for t in TARGETS])
+    graphs = molecule_graphs(spark, folder).select("mol_id", "n_bonds", "components", (F.col("components") == 1).alias("connected"),
+                                                   "diameter", "mean_path", "cycles")
+    features = molecule_descriptors(spark, folder).join(graphs, "mol_id")
+    return train.unionByName(test).join(features, "mol_id", "left").select(
+        "dataset", "polymer_id", "mol_id", "origin", *TARGETS, *DESCRIPTOR_COLUMNS, *graphs.columns[1:])
+
+
+POLYMER_FEATURE_TABLE_SQL = f"""{_MERGE_CTES},
+d AS ({MOLECULE_DESCRIPTORS_SQL}),
+s AS (WITH {_GRAPH_SQL}
+  SELECT mol_id, n_bonds, components, components = 1 AS connected,
+         CAST(CASE WHEN components = 1 THEN max_d ELSE 0 END AS INTEGER) AS diameter,
+         CASE WHEN components = 1 AND n_atoms > 1 THEN sum_d / (n_atoms * (n_atoms - 1)) ELSE 0.0 END AS mean_path,
+         n_bonds - n_atoms + components AS cycles FROM g),
+r AS (SELECT 'train' AS dataset, polymer_id, mol_id, origin, tg, ffv, tc, density, rg FROM t4
+  UNION ALL
+  SELECT 'test', p.polymer_id, a.mol_id, 'base', NULL, NULL, NULL, NULL, NULL
+  FROM polymers p LEFT JOIN mol_aliases a ON p.smiles = a.alias WHERE p.dataset = 'test')
+SELECT r.*, d.* EXCLUDE (mol_id), s.* EXCLUDE (mol_id)
+FROM r LEFT JOIN d ON r.mol_id = d.mol_id LEFT JOIN s ON r.mol_id = s.mol_id
+"""
 
 
 def constant_features(df: DataFrame, features: list[str], targets: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforge.plans.machines import failure_model, score_readings
 from tabforge.sources.tables import is_folder, oldest_file, table_path
 from tabforge.streaming import readings as R
 from tabforge.workspace import work_path
@@ -49,6 +50,26 @@ def failure_counts_stream_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return R.read_daily_counts(spark, f"{run}/updates")
 
 
+#: Failure probability from which a reading raises an alert.
+ALERT_THRESHOLD = 0.5
+
+
+def failure_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert for each reading that the saved failure model finds likely to be a failure.
+
+    The model is fitted and saved before the stream starts, unless it already is; the
+    stream only loads it. A run belongs to its model: a new model starts a new alert table.
+    """
+    model = failure_model(spark, folder)
+    run = _run_dir(spark, f"failure_alerts-{model.uid}", folder)
+    query = R.start_alerts(_stream(spark, folder), lambda df: score_readings(df, model), ALERT_THRESHOLD,
+                           f"{run}/table", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/table")
+
+
+ALERT_SCHEMA = "udi long, product_id string, reading_ts timestamp_ntz, probability double"
+
 MACHINE_READING_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (udi) * FROM machine_readings"
 
 FAILURE_COUNTS_STREAM_BY_DAY_SQL = """

@@ -1,7 +1,7 @@
-"""Machine readings as a stream: a clean table with each reading once, and
-daily reading and failure counts per machine.
+"""Machine readings as a stream: a clean table with each reading once, alerts
+for readings that signal a failure, and daily reading and failure counts per machine.
 
-Both jobs read Parquet files as they arrive in a folder, keep their progress
+All jobs read Parquet files as they arrive in a folder, keep their progress
 in a checkpoint on shared storage and can be stopped and restarted at any
 point:
 
@@ -58,6 +58,21 @@ def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now:
     return writer.start()
 
 
+def start_alerts(stream: DataFrame, score, threshold: float, output: str, checkpoint: str, available_now: bool = True,
+                 processing_time: str | None = None, state_store: str | None = "rocksdb"):
+    """Start the alert query: each ``udi`` whose ``probability`` reaches ``threshold`` is appended once to ``output``.
+
+    ``score`` adds the probability to raw readings. Readings below the threshold are
+    dropped first, so the state holds the ids of alerts only.
+    """
+    _use_state_store(stream.sparkSession, state_store)
+    alerts = score(stream).where(F.col("probability") >= threshold).select("udi", "product_id", "reading_ts", "probability")
+    writer = (alerts.dropDuplicates(["udi"]).writeStream.format("parquet").outputMode("append")
+              .option("path", output).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def read_clean(spark: SparkSession, output: str) -> DataFrame:
     """The committed clean table (the sink's log hides partial writes)."""
     return spark.read.parquet(output)
