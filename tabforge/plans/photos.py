@@ -25,6 +25,7 @@ from tabforge.shipping import ship_by_value
 
 from tabforge.functions.arrays import argmax_index, channel_means, one_hot
 from tabforge.functions.text import file_extension, file_name, label_from_filename
+from tabforge.operators.inference import class_name, class_probabilities, load_onnx_model, onnx_scores
 from tabforge.operators.metrics import smoothed_cross_entropy_expr
 from tabforge.operators.models import model_exists, model_path
 from tabforge.plans.common import load
@@ -157,29 +158,32 @@ FROM photo_features
 IMAGES_AT_ONCE = 64
 
 
+def sample_tensors(data, heights, widths, channels, side: int = TENSOR_SIDE) -> np.ndarray:
+    """Stored pixels of some images as float32 RGB tensors in [0, 1], nearest-neighbour sampled."""
+    block = np.empty((len(data), side, side, 3), dtype=np.float32)
+    for i, pixels in enumerate(data):
+        h, w, nc = int(heights[i]), int(widths[i]), int(channels[i])
+        img = np.frombuffer(pixels, dtype=np.uint8).reshape(h, w, nc)
+        sample = img[(np.arange(side) * h) // side][:, (np.arange(side) * w) // side]
+        # Stored channel order is blue-green-red(-alpha); grey is repeated.
+        block[i] = sample[:, :, [2, 1, 0]] if nc >= 3 else sample[:, :, :1]
+    block /= np.float32(255.0)
+    return block
+
+
 def _tensor_batches(side: int):
     """Arrow batches of decoded images to batches of flat RGB tensors.
 
-    Pixels of up to ``IMAGES_AT_ONCE`` images are sampled into one preallocated float32 block, and the
-    output list column is built over that block without copying it.
+    Up to ``IMAGES_AT_ONCE`` images share one float32 block, and the output list
+    column is built over that block without copying it.
     """
     width = side * side * 3
 
     def convert(batches):
         for batch in (whole.slice(at, IMAGES_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, IMAGES_AT_ONCE)):
-            n = batch.num_rows
-            heights = batch.column("height").to_numpy(zero_copy_only=False)
-            widths = batch.column("width").to_numpy(zero_copy_only=False)
-            channels = batch.column("n_channels").to_numpy(zero_copy_only=False)
-            block = np.empty((n, side, side, 3), dtype=np.float32)
-            for i, data in enumerate(batch.column("data").to_pylist()):
-                h, w, nc = int(heights[i]), int(widths[i]), int(channels[i])
-                img = np.frombuffer(data, dtype=np.uint8).reshape(h, w, nc)
-                sample = img[(np.arange(side) * h) // side][:, (np.arange(side) * w) // side]
-                # Stored channel order is blue-green-red(-alpha); grey is repeated.
-                block[i] = sample[:, :, [2, 1, 0]] if nc >= 3 else sample[:, :, :1]
-            block /= np.float32(255.0)
-            offsets = pa.array(np.arange(n + 1, dtype=np.int64) * width, type=pa.int64())
+            sizes = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("height", "width", "n_channels")]
+            block = sample_tensors(batch.column("data").to_pylist(), *sizes, side)
+            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int64) * width, type=pa.int64())
             pixels = pa.LargeListArray.from_arrays(offsets, pa.array(block.reshape(-1)))
             yield pa.RecordBatch.from_arrays([batch.column("path"), pixels.cast(pa.list_(pa.float32()))],
                                              names=["path", "pixels"])
@@ -289,3 +293,19 @@ def photo_inference_job(spark: SparkSession, folder: str) -> DataFrame:
     model, vocab = load_classifier(spark, folder)
     samples = classifier_inputs(spark, folder, ["samples"])
     return _scored(model, vocab, samples).select("path", "predicted", "probability")
+
+
+def photo_given_model_job(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """Class and class probabilities of every decodable photo from the saved model in the folder ``model``.
+
+    The model takes the tensors of :func:`image_tensors` and gives one score per class.
+    Tensors are made where the model runs, ``IMAGES_AT_ONCE`` at a time.
+    """
+    content, classes = load_onnx_model(spark, model)
+    score = onnx_scores(content, lambda data, height, width, n_channels: sample_tensors(data, height, width, n_channels),
+                        IMAGES_AT_ONCE)
+    rows = photos(spark, folder, ["path", "data", "height", "width", "n_channels"]).where(F.col("height") != -1)
+    scored = rows.select("path", score("data", "height", "width", "n_channels").alias("scores"))
+    named = scored.select("path", class_name(F.col("scores"), classes).alias("predicted"),
+                          class_probabilities(F.col("scores")).alias("probabilities"))
+    return named.select("path", "predicted", F.array_max("probabilities").alias("probability"), "probabilities")

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.numeric import DECIMAL_PATTERN, parse_decimal
+from tabforge.functions.smiles import COUNTS, smiles_counts
 from tabforge.functions.text import strip_whitespace
+from tabforge.operators.featurize import featurize_distinct
 from tabforge.operators.fingerprint import neighborhood_fingerprint, neighborhood_identifiers
 from tabforge.operators.graphs import cycle_count, graph_components, graph_features, undirected_edges
 from tabforge.operators.set_search import most_similar
@@ -493,6 +495,16 @@ def molecule_neighborhood_fingerprint(spark: SparkSession, folder: str, radius:
     return neighborhood_fingerprint(atoms, bonds, radius, n_bits)
 
 
+def molecule_text_features(spark: SparkSession, folder: str, featurizer=smiles_counts, features: str = COUNTS) -> DataFrame:
+    """Features of every distinct molecule text of the polymers and the outside sources, from the text alone.
+
+    By default they are counts of what the text writes; a caller may bring another
+    featurizer with columns of its own.
+    """
+    texts = polymers(spark, folder, ["smiles"]).unionByName(load(spark, folder, "polymer_extra", ["smiles"]))
+    return featurize_distinct(texts, "smiles", featurizer, features)
+
+
 def nearest_training_molecule(spark: SparkSession, folder: str) -> DataFrame:
     """For each test polymer, the most similar other molecule among the training polymers.
 
