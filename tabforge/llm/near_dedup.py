@@ -8,9 +8,11 @@ candidates, and the similarity of candidates is computed in full. Linked texts,
 directly or through others, form a class.
 
 Equal texts are one node throughout, so copies cost nothing after the first
-grouping. In each band's bucket all texts are compared with the best connected
-one rather than with each other; only texts that are not yet in one class are
-then compared pair by pair.
+grouping. In each band's bucket all texts are compared with one of them, its
+centre, rather than with each other. Buckets whose texts are still in different
+classes are then divided by further samples, and each part gets a centre of its
+own: texts that only share a passage part ways, and near copies among them meet.
+The comparisons thus grow with the number of texts, not with its square.
 """
 
 from __future__ import annotations
@@ -23,18 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm import words
-from tabforge.llm.common import documents, settled
+from tabforge.llm.common import Scratch, documents, written
 from tabforge.llm.histogram import summed_counts
 from tabforge.llm.words import text_slices
 from tabforge.shipping import ship_by_value
+from tabforge.workspace import fresh_path
 
 for module in (__name__, words.__name__):
     ship_by_value(module)
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: At a similarity of 0.8, two texts share none of 12 bands of 3 samples once in 5,000 times.
-BANDS, ROWS = 12, 3
+#: Each band is an order of the samples; its buckets hold texts that agree in the first 5, then 9, then 14 of them.
+#: At a similarity of 0.8, two texts share no bucket of 5 samples about once in 200 times.
+SAMPLES, BANDS, DEPTHS = 36, 24, (5, 9, 14)
+#: Texts of similarity 0.8 agree in fewer than 20 of 36 samples about once in 5,000 times.
+LEAST_AGREEING = 20
 #: Shingles are counted by hash; all that occur in fewer than one text of ``RARE`` weigh the same.
 DF_SLOTS, RARE = 1 << 20, 256
 
@@ -43,7 +49,8 @@ _random = np.random.default_rng(20_240_229)
 _R = _random.gamma(2, 1, 4096).astype(np.float32)
 _LN_C = np.log(_random.gamma(2, 1, 4096)).astype(np.float32)
 _BETA = _random.random(4096).astype(np.float32)
-_SEEDS = _random.integers(1, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
+_SEEDS = _random.integers(1, 1 << 63, SAMPLES, np.uint64) | np.uint64(1)
+_ORDERS = [_random.permutation(SAMPLES).tolist() for _ in range(BANDS)]
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -106,11 +113,11 @@ def rarity(texts: DataFrame) -> np.ndarray:
     return (np.log(1 / np.clip(share, 1 / RARE, 1)) + 0.05).astype(np.float32)
 
 
-def band_keys(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """One row of band hashes for each text that has shingles."""
+def samples(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """One row of 32-bit samples for each text that has shingles."""
     begin = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
     place, ln_weight = np.cumsum(np.concatenate([[0], text[1:] != text[:-1]])), np.log(weight)
-    keys = np.zeros((len(begin), BANDS), np.uint64)
+    drawn_of = np.zeros((len(begin), SAMPLES), np.int32)
     for k, seed in enumerate(_SEEDS):
         h = shingle * seed
         h ^= h >> np.uint64(32)
@@ -120,29 +127,44 @@ def band_keys(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.n
         value = _LN_C[(h >> np.uint64(24) & np.uint64(4095)).astype(np.int32)] - r * (step - beta + 1)
         least = np.flatnonzero(value == np.minimum.reduceat(value, begin)[place])
         drawn = least[np.searchsorted(place[least], np.arange(len(begin)))]
-        sample = shingle[drawn] + step[drawn].astype(np.int64).astype(np.uint64)
-        band = k // ROWS
-        keys[:, band] = (keys[:, band] ^ sample ^ np.uint64(band + 1)) * _MIX
-        keys[:, band] ^= keys[:, band] >> np.uint64(31)
-    return keys
+        sample = (shingle[drawn] + step[drawn].astype(np.int64).astype(np.uint64)) * _MIX
+        drawn_of[:, k] = (sample >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return drawn_of
 
 
-def banded(texts: DataFrame, weights) -> DataFrame:
-    """``node``, ``label`` and ``bands`` of every text."""
+def sampled(texts: DataFrame, weights) -> DataFrame:
+    """``node`` and ``drawn``, the samples of every text that has words."""
 
     def run(batches):
         memo: dict[bytes, int] = {}
         for batch in batches:
             for a, b in text_slices(batch["text"]):
                 text, shingle, n = shingles(batch["text"][a:b].cast(pa.binary()).to_pylist(), memo)
-                bands = [None] * (b - a)
                 if len(text):
-                    for i, keys in zip(np.unique(text), band_keys(text, shingle, n * weights.value[_slot(shingle)]).view(np.int64)):
-                        bands[i] = keys
-                yield pa.record_batch([batch["node"][a:b], batch["label"][a:b], pa.array(bands, pa.list_(pa.int64()))],
-                                      names=["node", "label", "bands"])
+                    drawn = samples(text, shingle, n * weights.value[_slot(shingle)])
+                    lists = pa.ListArray.from_arrays(np.arange(len(drawn) + 1, dtype=np.int32) * SAMPLES, drawn.ravel())
+                    yield pa.record_batch([batch["node"][a:b].take(pa.array(np.unique(text))), lists], names=["node", "drawn"])
 
-    return texts.select("node", "label", "text").mapInArrow(run, "node binary, label long, bands array<long>")
+    return texts.select("node", "text").mapInArrow(run, "node binary, drawn array<int>")
+
+
+def candidates(nodes: DataFrame, depth: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts to compare: every text with the centre of each of its buckets.
+
+    ``nodes`` has ``node``, ``label`` (its class so far) and ``drawn``. A bucket holds
+    the texts that agree in the first ``depth`` samples of a band. Its centre is the
+    text with the smallest label; texts of the centre's class are left out.
+    """
+    drawn = F.col("drawn")
+    keys = F.array(*[F.xxhash64(F.lit(band), *[drawn[k] for k in order[:depth]]) for band, order in enumerate(_ORDERS)])
+    members = nodes.select("node", "label", F.explode(keys).alias("key"))
+    centres = (members.groupBy("key").agg(F.min(F.struct("label", "node")).alias("centre"), F.max("label").alias("last"))
+               .filter("centre.label < last").select("key", "centre"))
+    pairs = members.join(centres, "key").filter("label > centre.label").select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("drawn").alias(f"drawn_{side}")), side)
+    agreeing = sum(((F.col("drawn_a")[k] == F.col("drawn_b")[k]).cast("int") for k in range(SAMPLES)), F.lit(0))
+    return pairs.filter(agreeing >= LEAST_AGREEING).select("a", "b")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
@@ -169,20 +191,20 @@ def similar(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFr
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 
 
-def spread_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``node`` and ``label``, where linked nodes have the smallest label of their class.
+def linked_classes(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node`` and ``label`` of all linked nodes; the label is the smallest node of the class.
 
     Each round hands labels to the neighbours and then follows them one step
-    further through the node that had the label first, so long chains need few rounds.
+    further, to the label of the node that they name, so long chains need few rounds.
     """
-    both = settled(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    owner = labels.select(F.col("node").alias("owner"), F.col("label").alias("own"))
+    both = scratch.keep(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("label"))
+    labels = scratch.keep(labels)
     while True:
         near = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(F.min("label").alias("near"))
-        handed = labels.join(near, "node", "left").select("node", F.least("label", "near").alias("label"), F.col("label").alias("old"))
-        through = owner.join(handed.select(F.col("node").alias("owner"), F.col("label").alias("further")), "owner").select("own", "further")
-        new = settled(handed.join(through, handed.label == through.own, "left")
-                      .select("node", F.least("label", "further").alias("label"), "old"))
+        handed = labels.join(near, "node").select("node", F.least("label", "near").alias("label"), F.col("label").alias("old"))
+        named = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        new = scratch.keep(handed.join(named, "label").select("node", F.least("label", "further").alias("label"), "old"))
         labels = new.select("node", "label")
         if new.filter("label < old").isEmpty():
             return labels
@@ -193,45 +215,48 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
 
     ``docs`` has ``doc_id`` and ``text``. Returns one row per input row:
     ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class), ``n_links``
-    (links of its text that were used to build the class, not all similar texts)
-    and ``kept``, true for the document that gives the class its id.
-
-    Equal texts are always in one class, texts without words too. Null counts as
-    empty. A null id is no class id unless the whole class has none. An empty
-    table gives an empty result.
+    (links of its text that were used to build the class, not all similar texts),
+    ``kept``, true for the document that gives the class its id, and ``text_md5``,
+    which tells apart documents that share an id.
+
+    Equal texts are always in one class, texts without words only with their equals.
+    Null counts as empty. A null id is no class id unless the whole class has none.
+    If different texts of a class share the smallest id, one of them is kept; rows
+    that repeat both id and text are kept or dropped together. An empty table gives
+    an empty result.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("node", F.unhex(F.md5(F.col("text").cast("binary"))))
-    # Copies must not make the shingles of their text common, or its near copies would no longer resemble it.
-    different = settled(docs.groupBy("node").agg(F.min("doc_id").alias("label"), F.any_value("text").alias("text")))
-    weights = docs.sparkSession.sparkContext.broadcast(rarity(different))
-    nodes = settled(banded(different, weights))
-    bands = nodes.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = bands.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1")
-    live = settled(bands.join(shared, ["band", "key"]))
-    known = live.groupBy("node").agg(F.sum("n").alias("ties")).join(nodes.select("node", "label"), "node")
-    known = settled(known)
-    texts = settled(different.join(known.select("node"), "node").select("node", "text"))
-    centres = live.join(known, "node").groupBy("band", "key").agg(F.max(F.struct("ties", "node")).node.alias("b"))
-    pairs = live.join(centres, ["band", "key"]).filter("node != b").select(F.col("node").alias("a"), "b").distinct()
-    links = settled(similar(pairs, texts, weights, least))
-    labels = spread_labels(known.select("node", "label"), links)
-    # What is left: texts of one bucket that are in different classes so far.
-    placed = live.select("band", "key", "node").join(labels, "node")
-    mixed = placed.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    split = settled(placed.join(mixed.select("band", "key"), ["band", "key"]))
-    other = split.select("band", "key", F.col("node").alias("b"), F.col("label").alias("other"))
-    rest = (split.join(other, ["band", "key"]).filter("label < other").select(F.col("node").alias("a"), "b").distinct()
-            .join(pairs, ["a", "b"], "left_anti").join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
-    more = settled(similar(rest, texts, weights, least))
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        labels = spread_labels(labels, links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    found = labels.join(degree, "node", "left")
-    return (docs.select("doc_id", "node").join(nodes.select("node", F.col("label").alias("first")), "node").join(found, "node", "left")
-            .select("doc_id", F.coalesce("label", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    with Scratch(spark) as scratch:
+        # Copies must not make the shingles of their text common, or its near copies would no longer resemble it.
+        texts = scratch.keep(docs.groupBy("node").agg(F.min("doc_id").alias("first"), F.any_value("text").alias("text")))
+        weights = spark.sparkContext.broadcast(rarity(texts))
+        nodes = scratch.keep(sampled(texts, weights))
+        labels = links = compared = None
+        for depth in DEPTHS:
+            placed = nodes.withColumn("label", F.col("node")) if labels is None else (
+                nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+            pairs = candidates(placed, depth)
+            if compared is not None:
+                pairs = pairs.join(compared, ["a", "b"], "left_anti")
+            pairs = scratch.keep(pairs)
+            found = scratch.keep(similar(pairs, texts, weights, least))
+            compared = pairs if compared is None else compared.unionByName(pairs)
+            if labels is None or not found.isEmpty():
+                links = found if links is None else links.unionByName(found)
+                labels = linked_classes(links, scratch)
+        degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+        known = texts.select("node", "first").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        heads = known.groupBy("label").agg(F.min(F.struct(F.isnull("first").alias("none"), "first", "node")).alias("head"))
+        classes = (known.join(heads, "label").join(degree, "node", "left")
+                   .select("node", F.col("head.first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                           (F.col("head.node") == F.col("node")).alias("is_head")))
+        classes = written(classes, fresh_path(spark, "near_duplicates"))
+        weights.unpersist()
+    return (docs.select("doc_id", "node").join(classes, "node")
+            .select("doc_id", "class_id", "n_links", (F.col("is_head") & F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("kept"),
+                    F.lower(F.hex("node")).alias("text_md5")))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
