@@ -37,8 +37,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest id."""
-    kept = near_duplicate_classes(docs).filter("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept["_id"]), "left_semi")
+    kept = near_duplicate_classes(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_md5").alias("_kept"))
+    digest = F.md5(F.coalesce(docs.text, F.lit("")).cast("binary"))
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept["_id"]) & (digest == kept["_kept"]), "left_semi")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
