@@ -21,6 +21,7 @@ from tabforge.functions.text import strip_whitespace
 from tabforge.operators.featurize import featurize_distinct
 from tabforge.operators.fingerprint import neighborhood_fingerprint, neighborhood_identifiers
 from tabforge.operators.graphs import cycle_count, graph_components, graph_features, undirected_edges
+from tabforge.operators.quantiles import exact_median
 from tabforge.operators.set_search import most_similar
 from tabforge.operators.split import assign_folds
 from tabforge.plans.common import load
@@ -154,6 +155,60 @@ FROM clean c JOIN mol_aliases a ON c.smiles = a.alias GROUP BY c.source, a.mol_i
 """
 
 
+#: Sources of the same target whose values are compared; ``base`` stands for the training polymers.
+SOURCE_PAIRS = [("tc", "base", "tc_mean"), ("tg", "base", "tg_celsius"), ("tg", "base", "tg_kelvin"),
+                ("tg", "tg_celsius", "tg_kelvin"), ("density", "base", "density_raw")]
+
+
+def label_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far label sources differ on the molecules they share, one row per pair of sources.
+
+    A source with a wrong unit or offset shows as a mean difference far from zero,
+    a noisy one as a large mean absolute difference. Each molecule counts once,
+    with the mean of its values in common units.
+    """
+    targets = list(dict.fromkeys(target for target, _, _ in SOURCE_PAIRS))
+    train = with_mol_id(_train(polymers(spark, folder, ["dataset", "smiles", *targets])), aliases(spark, folder))
+    means = train.where(F.col("mol_id").isNotNull()).groupBy("mol_id").agg(*[F.avg(t).alias(t) for t in targets])
+    base = means.select("mol_id", F.inline(F.array(*[
+        F.struct(F.lit("base").alias("source"), F.lit(t).alias("target"), F.col(t).alias("value")) for t in targets])))
+    values = base.unionByName(source_means(spark, folder).select("mol_id", "source", "target", "value"))
+    # All values of a molecule meet in one row, so no pair of sources needs a join of its own.
+    names = ["base", *[name for name, _, _ in SOURCES]]
+    met = values.groupBy("mol_id", "target").agg(*[F.max(F.when(F.col("source") == n, F.col("value"))).alias(n) for n in names])
+    pairs = F.array(*[F.struct(F.lit(t).alias("of"), F.lit(a).alias("source_a"), F.lit(b).alias("source_b"),
+                               (F.col(b) - F.col(a)).alias("difference")) for t, a, b in SOURCE_PAIRS])
+    differences = met.select("target", F.inline(pairs)).where((F.col("target") == F.col("of")) & F.col("difference").isNotNull())
+    pair = ["source_a", "source_b"]
+    summary = differences.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"), F.avg("difference").alias("mean_difference"),
+                                             F.avg(F.abs("difference")).alias("mean_abs_difference"))
+    median = exact_median(differences, "difference", pair).select(*pair, F.col("median").alias("median_difference"))
+    every = spark.createDataFrame(SOURCE_PAIRS, "target string, source_a string, source_b string")
+    return every.join(summary, pair, "left").join(median, pair, "left").select(
+        "target", *pair, F.coalesce("n", F.lit(0)).alias("shared"), "mean_difference", "median_difference", "mean_abs_difference")
+
+
+LABEL_SOURCE_AGREEMENT_SQL = f"""
+WITH {_PARSE_SQL},
+v AS (
+  SELECT a.mol_id, c.source, c.target, avg(c.value) AS value
+  FROM clean c JOIN mol_aliases a ON c.smiles = a.alias GROUP BY ALL
+  UNION ALL
+  SELECT a.mol_id, 'base', l.target, avg(l.value)
+  FROM (UNPIVOT (SELECT smiles, tc, tg, density FROM polymers WHERE dataset = 'train')
+        ON tc, tg, density INTO NAME target VALUE value) l JOIN mol_aliases a ON l.smiles = a.alias GROUP BY ALL
+), p(target, source_a, source_b) AS (
+  VALUES {", ".join(str(pair) for pair in SOURCE_PAIRS)}
+), d AS (
+  SELECT x.target, x.source AS source_a, y.source AS source_b, y.value - x.value AS difference
+  FROM v x JOIN v y ON x.mol_id = y.mol_id AND x.target = y.target
+)
+SELECT p.target, p.source_a, p.source_b, count(difference) AS shared, avg(difference) AS mean_difference,
+       median(difference) AS median_difference, avg(abs(difference)) AS mean_abs_difference
+FROM p LEFT JOIN d USING (target, source_a, source_b) GROUP BY ALL
+"""
+
+
 def shared_and_new_molecules(spark: SparkSession, folder: str) -> DataFrame:
     """Outside-source molecules: 'shared' with the training polymers or 'new'."""
     al = aliases(spark, folder)
