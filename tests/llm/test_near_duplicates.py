@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import corpus_pipeline
 from tabforge.llm import near_dedup
 
 DOCS = "doc_id long, text string"
@@ -73,3 +74,15 @@ def test_repeated_ids_and_empty_tables(spark):
     assert sorted((x.doc_id or 0, x.class_id or 0) for x in got) == [(0, 0), (0, 1), (1, 1), (1, 1), (2, 2), (3, 2)]
     assert sum(x.kept for x in got) == 3
     assert near_dedup.near_duplicate_classes(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_pipeline_stage_keeps_one_text_of_a_class_and_all_columns(spark):
+    r = random.Random(6)
+    words = invented(r, 100)
+    # Two similar texts share an id; the extra columns have names that the search uses itself.
+    rows = [(1, " ".join(words), "a", 1), (1, " ".join([*words[:99], "other"]), "b", 2), (2, None, None, 3), (None, "alone", "d", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, node string, label long")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    kept = {x.label for x in got.collect()}
+    assert len(kept) == 3 and {3, 4} < kept
