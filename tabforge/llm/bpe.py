@@ -75,17 +75,17 @@ class _Part:
 def encode_texts(encoder: WordEncoder, texts: list[bytes], leaf_bytes: int = LEAF_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text's ids begin."""
     leaves = [_leaves(t, leaf_bytes) for t in texts]
-    split = [[part.split() for part in parts] for parts in leaves]
-    numbers = encoder.number([w for parts in split for part in parts for w in part])
-    out, at = [], 0
-    for parts, found in zip(leaves, split):
-        row = []
-        for text, part in zip(parts, found):
-            row.append(numbers[at:at + len(part)] if len(parts) == 1 else _Part(text, part, numbers[at:at + len(part)]))
-            at += len(part)
+    numbers, size = encoder.read([part for parts in leaves for part in parts])
+    found = iter(np.split(numbers, np.cumsum(size)[:-1]))
+    out = []
+    for parts in leaves:
+        if len(parts) == 1:
+            out.append(next(found))
+            continue
+        row = [_Part(part, part.split(), next(found)) for part in parts]
         while len(row) > 1:
             row = [a.join(b, encoder) for a, b in zip(row[::2], row[1::2])]
-        out.append(row[0] if len(parts) == 1 else row[0].numbers)
+        out.append(row[0].numbers)
     ids, size = encoder.ids(np.concatenate([*out, np.empty(0, np.int64)]))
     ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, out)])]
     return ids, ends

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 import types
+from itertools import chain
 
 import numpy as np
 
@@ -17,6 +18,8 @@ import numpy as np
 MOST_WORDS = 600_000
 
 _PLAIN = re.compile(rb"[a-z]{1,64}").fullmatch
+#: A word of ASCII letters in any case, with or without marks behind it.
+_MARKED = re.compile(rb"([A-Za-z]{1,64})([.,;:!?]*)").fullmatch
 
 
 def worker_memo(name: str) -> dict:
@@ -37,8 +40,16 @@ class WordEncoder:
         probe = [w + v for w in "abcdefghijklmnopqrstuvwxyz" for v in ("", "ing", "qxzzyk", "thattheher")]
         self.direct = all([t.id for t in self.tokenizer.model.tokenize(w)] == e.ids
                           for w, e in zip(probe, self.tokenizer.encode_batch(probe, add_special_tokens=False)))
+        # Where case is dropped and marks are split off, "The," has the ids of "the" and then those of ",".
+        pairs = [(w, m) for w in probe for m in ("", ",", ".", ";:", "?!...")]
+        self.by_parts = self.direct and all(
+            self._encoded(w.capitalize() + m) == self._encoded(w.upper() + m) == self._encoded(w) + self._encoded(m)
+            for w, m in pairs)
         self.forget()
 
+    def _encoded(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     @classmethod
     def of_worker(cls, tokenizer_json: str) -> WordEncoder:
         memo = worker_memo("tabforge_worker_words")
@@ -63,16 +74,38 @@ class WordEncoder:
             found = list(map(self.numbers.__getitem__, words))
         return np.array(found, np.int64)
 
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words of the texts in a row, and how many words each text has."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.values.dictionary_encode()
+        distinct, place = coded.dictionary, coded.indices.to_numpy()
+        # White space at either end of a text leaves an empty word there.
+        full = (pc.binary_length(distinct).to_numpy() > 0)[place]
+        before = np.concatenate([[0], np.cumsum(full)])
+        numbers = self.number(distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())
+        return numbers[place[full]], np.diff(before[split.offsets.to_numpy()])
+
     def _learn(self, words: list[bytes]) -> None:
+        if self.by_parts and (built := [m for m in map(_MARKED, words) if m and not _PLAIN(m[0])]):
+            parts = np.stack([self.number([m[1].lower() for m in built]), self.number([m[2] for m in built])], axis=1)
+            ids, sizes = self.ids(parts.ravel())
+            self._add([m[0] for m in built], ids, sizes.reshape(-1, 2).sum(axis=1))
+            words = [w for w in words if w not in self.numbers]
         model = self.tokenizer.model
-        ids: list = [[t.id for t in model.tokenize(w.decode())] if self.direct and _PLAIN(w) else None for w in words]
-        rest = [i for i, x in enumerate(ids) if x is None]
+        found: list = [[t.id for t in model.tokenize(w.decode())] if self.direct and _PLAIN(w) else None for w in words]
+        rest = [i for i, x in enumerate(found) if x is None]
         coded = self.tokenizer.encode_batch_fast([words[i].decode() for i in rest], add_special_tokens=False)
         for i, e in zip(rest, coded):
-            ids[i] = e.ids
+            found[i] = e.ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self._add(words, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes)
+
+    def _add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.flat = np.concatenate([self.flat, np.fromiter((t for x in ids for t in x), np.int32, int(sizes.sum()))])
+        self.flat = np.concatenate([self.flat, ids])
         self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes)])
 
     def ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
