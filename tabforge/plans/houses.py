@@ -358,7 +358,7 @@ def price_rows(spark: SparkSession, folder: str) -> DataFrame:
     h = h.withColumn("total_sf", F.col("total_bsmt_sf") + F.col("first_flr_sf") + F.col("second_flr_sf"))
     cats = [c for c in category_columns(h)]
     texts = h.select("house_id", *[q(c).cast("string").alias(c) for c in cats])
-    vocabulary = build_vocabulary(texts, cats)
+    vocabulary = house_category_vocabulary(spark, folder)
     coded = encode_long(texts, "house_id", cats, vocabulary).groupBy("house_id").pivot("column_name", cats) \
         .agg(F.first("code"))
     coded = coded.select("house_id", *[F.col(c).alias(f"{c}_code") for c in cats])
@@ -411,11 +411,10 @@ def house_price_actual_vs_predicted(spark: SparkSession, folder: str) -> DataFra
 
 def house_price_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predicted sale price of every test house, written as a header CSV."""
-    from tabforge.sources.csv import write_csv
+    from tabforge.sources.csv import written_csv
     from tabforge.workspace import fresh_path
     rows = price_rows(spark, folder)
     model = price_model(spark, folder, rows)
     pred = model.transform(rows.where(F.col("split") == "test")).select(
         "house_id", F.col("prediction").alias("sale_price"))
-    write_csv(pred, output or fresh_path(spark, "price_submission"))
-    return pred
+    return written_csv(pred, output or fresh_path(spark, "price_submission"))

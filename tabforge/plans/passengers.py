@@ -495,11 +495,10 @@ def survival_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def survival_prediction_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predicted survival (0/1) of every test passenger, written as a header CSV."""
-    from tabforge.sources.csv import write_csv
+    from tabforge.sources.csv import written_csv
     from tabforge.workspace import fresh_path
     rows = survival_rows(spark, folder)
     model = survival_model(spark, folder, rows)
     pred = model.transform(rows.where(F.col("split") == "test")).select(
         "passenger_id", F.col("prediction").cast("int").alias("survived"))
-    write_csv(pred, output or fresh_path(spark, "survival_submission"))
-    return pred
+    return written_csv(pred, output or fresh_path(spark, "survival_submission"))
