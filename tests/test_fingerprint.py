@@ -66,3 +66,13 @@ def test_odd_bond_rows_and_bond_orders(spark):
     # The bond order is not seen at radius 0, only from radius 1 on.
     assert envs[(1, 0)] == envs[(3, 0)]
     assert envs[(1, 1)] != envs[(3, 1)]
+
+
+def test_no_table_is_taken_to_the_driver(spark):
+    # Made-up chains of atoms, small enough that Spark would send a joined table to every task.
+    atoms = spark.range(300).selectExpr("id DIV 3 AS mol_id", "CAST(id % 3 AS INT) AS atom_idx", "'C' AS element", "false AS aromatic", "0 AS charge")
+    bonds = atoms.where("atom_idx > 0").selectExpr("mol_id", "atom_idx - 1 AS src_atom", "atom_idx AS dst_atom", "1.0D AS bond_order")
+    ids = neighborhood_identifiers(atoms, bonds)
+    assert ids.count() == 900
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") <= 2
