@@ -11,9 +11,10 @@ few bits.
 Each context keeps counts of the zeros and ones that followed it, in a hashed
 table, summed over the whole training corpus. The tables grow with the corpus up
 to a bound set by the memory of a worker. A mixer adds up the contexts' opinions
-with weights chosen by how much the two longest contexts have seen; it learns bit
-after bit from a sample of the corpus. A last table moves its answers to the
-shares of ones that did follow such answers.
+with weights chosen by how much the two longest contexts have seen. It learns bit
+after bit from the whole training corpus: each task learns from its own texts, and
+their weights are averaged by the number of bits they come from. A last table
+moves its answers to the shares of ones that did follow such answers.
 
 A worker prices the spelling of each distinct word once.
 """
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ for module in (__name__, words.__name__):
 CODE_CONTEXTS, CONTEXTS = 3, 4
 #: Slots of a spelling context's table, and the most that a code context's table grows to.
 SLOTS, MOST_SLOTS = 1 << 20, 1 << 22
-#: Words of the texts that the mixers learn from, about.
-MIXER_WORDS = 60_000
+#: Text that is read at once, in bytes, and words whose bits are looked at together.
+SLICE, WORDS, SPELLED = 1 << 20, 1 << 14, 1 << 12
 #: Most frequent words, which have codes and whose counts every task gets; the others' counts are joined.
 CODED_WORDS = 1 << 17
 LEVELS = 4
@@ -104,7 +105,7 @@ class Vocabulary:
         named = [bytes([k]) for k in range(MARKERS + 2)]
         return Reading(flat, size, number, text, kind, rare, [named[k] + flat[i] for i, k in zip(rare.tolist(), kind[text[rare]].tolist())])
 
-    def code_bits(self, r: Reading, most: int = 1 << 17):
+    def code_bits(self, r: Reading, most: int = WORDS):
         """For every bit of the words' codes, in parts: its slot in each context's table, the bit, and its word's place."""
         before = np.zeros((2, len(r.number)), np.uint64)
         place = np.arange(len(r.number)) - np.repeat(np.cumsum(r.size) - r.size, r.size)
@@ -119,7 +120,7 @@ class Vocabulary:
             word = np.repeat(np.arange(len(part)), size)
             step = np.arange(len(word)) + np.repeat(self.begin[part] - np.cumsum(size) + size, size)
             node = self.nodes[step].astype(np.uint64)
-            slots = ((context[:, a:a + most][:, word] + node) * np.uint64(0xFF51AFD7ED558CCD) >> self.shift).astype(np.int32)
+            slots = ((context[:, a:a + most].take(word, axis=1) + node) * np.uint64(0xFF51AFD7ED558CCD) >> self.shift).astype(np.int32)
             yield slots, self.ones[step], word + a
 
 
@@ -178,7 +179,51 @@ def _opinion(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def _level(seen: np.ndarray) -> np.ndarray:
     """How often a context was seen, in few steps."""
-    return np.searchsorted([1, 4, 64], seen, "right").astype(np.int8)
+    return (seen >= 1).astype(np.int8) + (seen >= 4) + (seen >= 64)
+
+
+def _features(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Opinions of all contexts with a constant behind them, and the weights' row, from what each context has seen."""
+    gate = _level(zeros[-2] + ones[-2]).astype(np.int64) * LEVELS + _level(zeros[-1] + ones[-1])
+    return np.vstack([_opinion(zeros, ones), np.ones((1, zeros.shape[1]), np.float32)]), gate
+
+
+def _cell(gate: np.ndarray, z: np.ndarray) -> np.ndarray:
+    return gate * 33 + np.clip(np.rint(2 * z) + 16, 0, 32).astype(np.int64)
+
+
+class Learner:
+    """Gated weights that learn bit after bit, and how often ones followed each answer."""
+
+    def __init__(self, contexts: int):
+        self.weights = np.full((LEVELS * LEVELS, contexts + 1), 0.3, np.float32)
+        self.weights[:, contexts] = 0
+        self.slope = np.full(self.weights.shape, 1e-6, np.float32)
+        self.bits = np.zeros(len(self.weights), np.int64)
+        self.answers = np.zeros((2, len(self.weights) * 33), np.int64)
+
+    def learn(self, counts: np.ndarray, slots: np.ndarray, ones: np.ndarray) -> None:
+        """Learn from some bits in a row.
+
+        ``counts`` are the short counts by context and slot. A bit's own occurrence
+        is taken off before it is predicted, as if it were new.
+        """
+        zero, one = zeros_and_ones(np.stack([c.take(slot) for c, slot in zip(counts, slots)]))
+        x, gate = _features(np.maximum(zero - (ones == 0), 0), np.maximum(one - (ones == 1), 0))
+        gates, a = np.arange(len(self.weights))[:, None], 0
+        while a < len(ones):
+            # Few bits at a time at first, as every step counts there.
+            b = a + min(4096, max(256, int(self.bits.sum()) // 16))
+            part, g, bit = x[:, a:b], gate[a:b], ones[a:b]
+            own = (g == gates).astype(np.float32)
+            z = np.clip(((self.weights.T @ own) * part).sum(axis=0), -16, 16)
+            self.answers += np.bincount(2 * _cell(g, z) + bit, minlength=self.answers.size).reshape(-1, 2).T
+            seen = np.bincount(g, minlength=len(gates))
+            pull = own @ ((bit - _squash(z)) * part).T / np.maximum(seen, 1).astype(np.float32)[:, None]
+            self.slope += pull**2
+            self.weights += np.float32(0.05) * pull / np.sqrt(self.slope)
+            self.bits += seen
+            a = b
 
 
 @dataclass
@@ -190,48 +235,27 @@ class Mixer:
     weights: np.ndarray
     shares: np.ndarray
 
-    @staticmethod
-    def _cell(gate: np.ndarray, z: np.ndarray) -> np.ndarray:
-        return gate * 33 + np.clip(np.rint(2 * z) + 16, 0, 32).astype(np.int64)
-
     def cost(self, slots: np.ndarray, ones: np.ndarray) -> np.ndarray:
         """The cost of each bit in bits."""
-        gate = (self.level[0][slots[-2]] * LEVELS + self.level[1][slots[-1]]).astype(np.int64)
-        weights = self.weights.astype(np.float32)
-        z = weights[gate, len(slots)]
+        gate = (self.level[0].take(slots[-2]) * LEVELS + self.level[1].take(slots[-1])).astype(np.int64)
+        weights = np.ascontiguousarray(self.weights.T, np.float32)
+        z = weights[-1].take(gate)
         for k, slot in enumerate(slots):
-            z += weights[gate, k] * self.opinion[k][slot]
+            z += weights[k].take(gate) * self.opinion[k].take(slot)
         z = np.clip(z, -16, 16)
-        p = np.clip((_squash(z) + self.shares[self._cell(gate, z)]) / 2, 1e-6, 1 - 1e-6)
+        p = np.clip((_squash(z) + self.shares.take(_cell(gate, z))) / 2, 1e-6, 1 - 1e-6)
         return -np.log2(np.where(ones == 1, p, 1 - p))
 
     @classmethod
-    def learn(cls, counts: np.ndarray, slots: np.ndarray, ones: np.ndarray) -> Mixer:
-        """Learn the weights from the bits of a sample.
-
-        ``counts`` are zeros and ones by context and slot. A bit's own occurrence
-        is taken off before it is predicted, as if it were new.
-        """
-        n = len(slots)
-        zero, one = (np.stack([c[k][slots[k]] for k in range(n)]) for c in counts)
-        zero, one = np.maximum(zero - (ones == 0), 0), np.maximum(one - (ones == 1), 0)
-        x = np.vstack([_opinion(zero, one), np.ones((1, len(ones)), np.float32)]).T
-        gate = (_level(zero[-2] + one[-2]) * LEVELS + _level(zero[-1] + one[-1])).astype(np.int64)
-        weights = np.full((LEVELS * LEVELS, n + 1), 0.3)
-        weights[:, n] = 0
-        for round_ in range(3):
-            for a in range(0, len(ones), 2048):
-                part, g = x[a:a + 2048], gate[a:a + 2048]
-                z = np.clip((weights[g] * part).sum(axis=1), -16, 16)
-                error = ones[a:a + 2048] - _squash(z)
-                step = np.stack([np.bincount(g, error * part[:, k], len(weights)) for k in range(n + 1)], axis=1)
-                weights += 0.02 / (1 + round_) * step / np.maximum(np.bincount(g, minlength=len(weights)), 1)[:, None]
-        z = sum((weights[gate, k] * x[:, k] for k in range(n + 1)), np.zeros(len(ones)))
-        cell, cells = cls._cell(gate, np.clip(z, -16, 16)), LEVELS * LEVELS * 33
-        middle = _squash((np.arange(cells) % 33 - 16) / 2)
-        shares = (np.bincount(cell, ones, cells) + 20 * middle) / (np.bincount(cell, minlength=cells) + 20)
-        opinion = np.stack([_opinion(*counts[:, k]).astype(np.float16) for k in range(n)])
-        return cls(opinion, np.stack([_level(counts[:, k].sum(axis=0)) for k in (-2, -1)]), weights, shares.astype(np.float32))
+    def of(cls, counts: np.ndarray, learners: list[Learner]) -> Mixer:
+        """The mixer that learners of different texts make together."""
+        first, bits = Learner(len(counts)), sum(m.bits for m in learners)
+        weights = sum(m.weights * m.bits[:, None] for m in learners) / np.maximum(bits, 1)[:, None]
+        zeros, ones = sum(m.answers for m in learners)
+        middle = _squash((np.arange(len(ones)) % 33 - 16) / 2)
+        levels = [_level(sum(zeros_and_ones(counts[k]))) for k in (-2, -1)]
+        return cls(np.stack([_opinion(*zeros_and_ones(c)).astype(np.float16) for c in counts]), np.stack(levels),
+                   np.where(bits[:, None] > 0, weights, first.weights), ((ones + 20 * middle) / (zeros + ones + 20)).astype(np.float32))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -256,46 +280,71 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def all_bits(batches, known: Vocabulary):
+    """All bits of all texts, in parts: whether they spell words, their slots in each context's table, and the bits."""
+    waiting: list[bytes] = []
+    for batch in batches:
+        for a, b in text_slices(batch["text"], SLICE):
+            reading = known.read(batch["text"][a:b].cast(pa.binary()).to_pylist())
+            for found, ones, _ in known.code_bits(reading):
+                yield False, found, ones
+            waiting += reading.spelled
+            del reading
+            for c in range(0, len(waiting) - SPELLED + 1, SPELLED):
+                yield True, *spelled_bits(waiting[c:c + SPELLED])[:2]
+            del waiting[:len(waiting) // SPELLED * SPELLED]
+    if waiting:
+        yield True, *spelled_bits(waiting)[:2]
+
+
 def context_counts(docs: DataFrame, vocabulary, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones after every context, by context and slot, in the codes and in the spelled words of all texts."""
     coded, spelled = 2 * CODE_CONTEXTS * slots, 2 * CONTEXTS * SLOTS
 
     def tally(batches):
-        known = pickle.loads(vocabulary.value)
         total = np.zeros(coded + spelled, np.uint32)
-        code, spell = total[:coded].reshape(2, -1), total[coded:].reshape(2, -1)
-
-        def add(table, found, ones):
-            size = table.shape[1] // len(found)
+        for spells, found, ones in all_bits(batches, pickle.loads(vocabulary.value)):
+            table, size = (total[coded:], SLOTS) if spells else (total[:coded], slots)
+            half = ones.astype(np.int64) * (len(table) // 2)
             for k, slot in enumerate(found):
-                seen = np.bincount(slot + size * ones.astype(np.int32), minlength=2 * size)
-                table[:, k * size:(k + 1) * size] += seen.reshape(2, size).astype(np.uint32)
-
-        waiting: list[bytes] = []
-        for batch in batches:
-            for a, b in text_slices(batch["text"]):
-                reading = known.read(batch["text"][a:b].cast(pa.binary()).to_pylist())
-                for found, ones, _ in known.code_bits(reading, 1 << 18):
-                    add(code, found, ones)
-                waiting += reading.spelled
-                while len(waiting) >= 32_768:
-                    add(spell, *spelled_bits(waiting[:32_768])[:2])
-                    del waiting[:32_768]
-        if waiting:
-            add(spell, *spelled_bits(waiting)[:2])
+                np.add.at(table, half + slot + k * size, np.uint32(1))
         return total
 
     out = summed_counts(docs.select("text"), tally, coded + spelled)
-    return out[:coded].reshape(2, CODE_CONTEXTS, slots), out[coded:].reshape(2, CONTEXTS, SLOTS)
+    return short_counts(out[:coded].reshape(2, CODE_CONTEXTS, slots)), short_counts(out[coded:].reshape(2, CONTEXTS, SLOTS))
+
 
+def short_counts(counts: np.ndarray) -> np.ndarray:
+    """Zeros and ones of each context's slots, in the lower and upper half of one number.
+
+    Where either is too large for two bytes, both shrink in proportion.
+    """
+    out = np.empty(counts.shape[1:], np.uint32)
+    for k in range(len(out)):
+        zeros, ones = (counts[:, k] / np.maximum(counts[:, k].max(axis=0) / 65_535, 1)).astype(np.uint32)
+        out[k] = zeros | ones << 16
+    return out
 
-def learned_mixers(texts: list[bytes], vocabulary: Vocabulary, code: np.ndarray, spell: np.ndarray) -> tuple[Mixer, Mixer]:
-    """The mixers for codes and for spelled words, from the texts of a sample."""
-    reading = vocabulary.read(texts or [b""])
-    parts = list(vocabulary.code_bits(reading))
-    coded = Mixer.learn(code, np.concatenate([p[0] for p in parts], axis=1), np.concatenate([p[1] for p in parts]))
-    del parts
-    return coded, Mixer.learn(spell, *spelled_bits(reading.spelled or [b"\1" + END])[:2])
+
+def zeros_and_ones(short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (short & 0xFFFF).astype(np.float32), (short >> 16).astype(np.float32)
+
+
+def learned_mixers(docs: DataFrame, vocabulary, counts: tuple[np.ndarray, np.ndarray]) -> tuple[Mixer, Mixer]:
+    """The mixers for codes and for spelled words, from all texts."""
+    sent = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches):
+        learners = Learner(CODE_CONTEXTS), Learner(CONTEXTS)
+        for spells, found, ones in all_bits(batches, pickle.loads(vocabulary.value)):
+            learners[spells].learn(sent.value[spells], found, ones)
+        yield pa.record_batch([pa.array([cloudpickle.dumps(learners)], pa.binary())], names=["learners"])
+
+    # Each task hands back a few thousand numbers, and there are two tasks a core at most.
+    texts = docs.select("text").coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    found = [pickle.loads(r["learners"]) for r in texts.mapInArrow(run, "learners binary").collect()]
+    sent.unpersist()
+    return tuple(Mixer.of(c, [pair[i] for pair in found] or [Learner(len(c))]) for i, c in enumerate(counts))
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -318,9 +367,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     slots = min(MOST_SLOTS, max(BLOCK, 1 << (4 * total).bit_length()))
     vocabulary = Vocabulary(frequent["word"].to_pylist(), frequent["c"].to_pylist(), total, slots)
     sent = broadcast_by_value(session, vocabulary)
-    sample = seen.filter(F.rand(1) < MIXER_WORDS / max(1, total)).select("text").toArrow()["text"]
-    mixers = learned_mixers([t.encode() for t in sample.to_pylist()], vocabulary, *context_counts(seen, sent, slots))
-    model = broadcast_by_value(session, mixers)
+    model = broadcast_by_value(session, learned_mixers(seen, sent, context_counts(seen, sent, slots)))
     run_id = str(id(model)) + session.sparkContext.applicationId
     class_bits = float(np.log2(MARKERS + 1))
     below = np.log10(total + 0.5 * (distinct + 1))
@@ -333,7 +380,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         base_of = np.append(np.log10(known.counts + 0.5), 0)
         names = ["row", "doc_id", "held_out", "word", "n", "n_known", "base", "bits", "n_bytes"]
         for batch in batches:
-            for a, b in text_slices(batch["text"]):
+            for a, b in text_slices(batch["text"], SLICE):
                 texts = batch["text"][a:b].cast(pa.binary()).to_pylist()
                 r = known.read(texts)
                 bits = np.zeros(len(r.number))
@@ -342,8 +389,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
                 if len(price) > 800_000:
                     price.clear()
                 new = list({w for w in r.spelled if w not in price})
-                for i in range(0, len(new), 8_192):
-                    part = new[i:i + 8_192]
+                for i in range(0, len(new), SPELLED):
+                    part = new[i:i + SPELLED]
                     found, ones, word = spelled_bits(part)
                     price.update(zip(part, np.bincount(word, spell.cost(found, ones), len(part)).tolist()))
                 bits[r.rare] += np.fromiter(map(price.__getitem__, r.spelled), np.float64, len(r.spelled))

@@ -195,6 +195,18 @@ def test_word_context_beats_word_frequencies_on_held_out_texts(spark):
     assert held.score.sum() > 0.6 * held.base_score.sum()
 
 
+def test_mixers_learn_from_every_bit_of_the_training_texts(spark, monkeypatch):
+    r, learned, whole = random.Random(11), [], language_model.Mixer.of
+    # Made-up texts of far more words than a small sample would hold; some words occur once and are spelled.
+    rows = [(i, " ".join([f"w{r.randrange(300)}" for _ in range(400)] + [f"once{i}"])) for i in range(300)]
+    monkeypatch.setattr(language_model.Mixer, "of", lambda counts, learners: learned.append((counts, learners)) or whole(counts, learners))
+    language_model.score_texts(spark.createDataFrame(rows, DOCS), F.col("doc_id") % 5 == 1)
+    assert len(learned) == 2
+    for counts, learners in learned:
+        # Every context has counted each bit once.
+        assert sum(int(m.bits.sum()) for m in learners) == sum(x.sum(dtype=np.int64) for x in language_model.zeros_and_ones(counts[0])) > 0
+
+
 def test_scores_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "some text"), (1, None)], DOCS)
     got = language_model.score_texts(docs, F.lit(True)).toPandas()
